@@ -58,7 +58,7 @@ def like_key(key: str | Column) -> Column:
 def contains_pattern(name: str | Column, key: str | Column) -> Column:
     """Case-insensitive ``name ILIKE '%' || key || '%'``; a NULL key matches nothing."""
     pattern = F.concat(F.lit("%"), like_key(key), F.lit("%"))
-    return as_col(name).ilike(pattern)
+    return F.ilike(as_col(name), pattern)
 
 
 def struct_max_key(*cols: str | Column) -> Column:

@@ -113,3 +113,105 @@ def batch_product_search(spark: SparkSession, root: str, keys: DataFrame, key_co
 def distinct_manufacturers(products: DataFrame) -> DataFrame:
     """Distinct non-null manufacturer values exactly as stored, as ``search_key``."""
     return products.select(F.col("manufacturer").alias("search_key")).filter(F.col("search_key").isNotNull()).distinct()
+
+
+# Reference SQL (DuckDB dialect) for the reports at their default parameters.
+
+_CATALOG_SQL = """
+WITH v AS (SELECT DISTINCT * FROM orderlines
+           WHERE quantity > 0 AND orderid IN (SELECT orderid FROM shop_orders)),
+s AS (SELECT productid, SUM(quantity) AS total_sale FROM v GROUP BY productid)
+SELECT p.*, CAST((p.original_price // 100) * (100 - p.discount) AS BIGINT) AS product_price,
+       CAST(COALESCE(s.total_sale, 0) AS BIGINT) AS total_sale,
+       CAST(p.opening_stock - COALESCE(s.total_sale, 0) AS BIGINT) AS stock
+FROM products p LEFT JOIN s USING (productid)
+"""
+
+_CARD = "productid, product_name, product_price, original_price, manufacturer, total_sale"
+_BRIEF = "productid, product_name, product_price, total_sale, stock"
+
+
+def _in_category(name: str) -> str:
+    return f"categoryid IN (SELECT categoryid FROM categories WHERE category_name = '{name}')"
+
+
+PRODUCTS_BY_SPEC_SQL = f"""
+SELECT {_CARD} FROM ({_CATALOG_SQL}) c
+WHERE {_in_category('Notebooks')} AND product_price <= 20000000
+  AND display_size = 15.60 AND memory = 8
+"""
+
+CATEGORY_SALES_RANKING_SQL = f"SELECT {_CARD} FROM ({_CATALOG_SQL}) c WHERE {_in_category('Wearables')}"
+
+BEST_SELLERS_SQL = f"SELECT {_CARD} FROM ({_CATALOG_SQL}) c WHERE {_in_category('Phones')}"
+
+PRODUCT_REVIEWS_SQL = """
+WITH p AS (SELECT o.customerid, l.productid, MIN(o.order_date) AS purchased_date
+           FROM (SELECT DISTINCT * FROM orderlines WHERE quantity > 0) l
+           JOIN (SELECT DISTINCT * FROM shop_orders) o USING (orderid)
+           WHERE o.order_status = 'delivered' AND o.customerid IS NOT NULL
+           GROUP BY o.customerid, l.productid),
+r AS (SELECT f.*, p.purchased_date FROM (SELECT DISTINCT * FROM feedback) f
+      JOIN p USING (customerid, productid)
+      WHERE f.productid IN (SELECT productid FROM products WHERE product_name = 'Nova Pulse 15 Pro 256GB'))
+SELECT r.customerid, r.productid, c.first_name || ' ' || c.last_name AS fullname,
+       CAST(r.rate AS VARCHAR) || '*' AS rate, r.comments, r.feedback_date, r.media1, r.media2,
+       r.purchased_date
+FROM r JOIN (SELECT DISTINCT customerid, first_name, last_name FROM customers) c USING (customerid)
+"""
+
+LIST_CATEGORIES_SQL = "SELECT categoryid, category_name FROM categories"
+
+CHEAPEST_BY_MANUFACTURER_SQL = f"""
+WITH c AS ({_CATALOG_SQL}), m AS (SELECT * FROM c WHERE manufacturer = 'Nova')
+SELECT {_BRIEF} FROM m WHERE product_price = (SELECT MIN(product_price) FROM m)
+"""
+
+CATEGORY_BY_PRICE_SQL = f"SELECT {_CARD} FROM ({_CATALOG_SQL}) c WHERE {_in_category('Notebooks')}"
+
+PRODUCTS_BY_NAME_AND_SIZE_SQL = f"""
+SELECT {_BRIEF} FROM ({_CATALOG_SQL}) c
+WHERE strpos(lower(product_name), 'aero') > 0 AND display_size > 10
+"""
+
+CATEGORY_SALES_WITH_STOCK_SQL = f"SELECT {_CARD}, stock FROM ({_CATALOG_SQL}) c WHERE {_in_category('Cables')}"
+
+OUT_OF_STOCK_SQL = f"SELECT {_CARD}, stock FROM ({_CATALOG_SQL}) c WHERE stock = 0"
+
+_ORDER_TOTALS_SQL = """
+WITH o AS (SELECT DISTINCT * FROM shop_orders),
+v AS (SELECT DISTINCT * FROM orderlines WHERE quantity > 0 AND orderid IN (SELECT orderid FROM o)),
+f AS (SELECT v.orderid,
+             SUM(CAST(v.quantity AS BIGINT) * ((p.original_price // 100) * (100 - p.discount))) AS order_price,
+             COUNT(*) AS order_count
+      FROM v JOIN products p USING (productid) GROUP BY v.orderid)
+SELECT o.*, CAST(COALESCE(f.order_price, 0) AS BIGINT) AS order_price,
+       CAST(COALESCE(f.order_count, 0) AS BIGINT) AS order_count
+FROM o LEFT JOIN f USING (orderid)
+"""
+
+LARGEST_ORDER_IN_PERIOD_SQL = f"""
+WITH t AS ({_ORDER_TOTALS_SQL})
+SELECT * FROM t WHERE order_price = (SELECT MAX(order_price) FROM t)
+  AND order_date BETWEEN DATE '2023-05-01' AND DATE '2023-05-31'
+"""
+
+LARGEST_ORDER_WITHIN_PERIOD_SQL = f"""
+WITH t AS (SELECT * FROM ({_ORDER_TOTALS_SQL}) x
+           WHERE order_date BETWEEN DATE '2023-05-01' AND DATE '2023-05-31')
+SELECT * FROM t WHERE order_price = (SELECT MAX(order_price) FROM t)
+"""
+
+SEARCH_PRODUCTS_SQL = """
+SELECT productid, product_name, CAST((original_price // 100) * (100 - discount) AS BIGINT) AS product_price,
+       discount, original_price
+FROM products WHERE product_name ILIKE '%pro%' ESCAPE '\\'
+"""
+
+BEST_SELLERS_EVERY_CATEGORY_SQL = f"""
+WITH c AS ({_CATALOG_SQL})
+SELECT a.categoryid AS arg_categoryid, a.category_name AS arg_category_name,
+       c.productid, c.product_name, c.product_price, c.total_sale
+FROM categories a JOIN categories b ON a.category_name = b.category_name
+JOIN c ON c.categoryid = b.categoryid
+"""
