@@ -59,12 +59,23 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
     return None if row is None else row["v"]
 
 
+# Commit records never change once written, so locations resolved or written
+# by this process are remembered instead of re-reading the commit folder.
+_KNOWN_LOCATIONS: dict[tuple[str, str], str] = {}
+
+
 def _location(spark: SparkSession, root: str, version: str) -> str | None:
+    known = _KNOWN_LOCATIONS.get((root.rstrip("/"), version))
+    if known is not None:
+        return known
     commits = committed_versions(spark, root)
     if commits is None:
         return None
     row = commits.filter(F.col("version") == version).agg(F.max("location").alias("location")).first()
-    return None if row is None else row["location"]
+    if row is None or row["location"] is None:
+        return None
+    _KNOWN_LOCATIONS[(root.rstrip("/"), version)] = row["location"]
+    return row["location"]
 
 
 def publish(
@@ -95,6 +106,7 @@ def publish(
         [(version, location, sorted(tables))], "version string, location string, tables array<string>"
     ).withColumn("committed_at", F.current_timestamp())
     record.coalesce(1).write.mode("errorifexists").json(f"{root}/commits/{version}/{attempt}")
+    _KNOWN_LOCATIONS[(root, version)] = location
     return version
 
 
