@@ -25,7 +25,9 @@ from shopspark.operators.derive import (
 from shopspark.schema import DELIVERED, FEEDBACK
 from shopspark.sources.tables import Shop
 
-ZERO = F.lit(0).cast("long")
+def _zero():
+    """A long zero for filling absent counts and sums."""
+    return F.lit(0).cast("long")
 
 
 def oversold_products(shop: Shop) -> DataFrame:
@@ -49,7 +51,7 @@ def cart_stock_shortfall(shop: Shop) -> DataFrame:
     stock = product_inventory(shop.products, shop.orderlines, shop.orders).filter(F.col("stock").isNotNull())
     return (
         stock.join(demand, "productid", "left")
-        .withColumn("demand", F.coalesce(F.col("demand"), ZERO))
+        .withColumn("demand", F.coalesce(F.col("demand"), _zero()))
         .filter(F.col("demand") > F.col("stock"))
         .select("productid", "demand", "stock", (F.col("demand") - F.col("stock")).alias("shortfall"))
     )
@@ -74,9 +76,9 @@ def customer_account_summary(shop: Shop) -> DataFrame:
         .join(per_customer, "customerid", "left")
         .select(
             "customerid",
-            F.coalesce(F.col("orders"), ZERO).alias("orders"),
-            F.coalesce(F.col("delivered_orders"), ZERO).alias("delivered_orders"),
-            F.coalesce(F.col("total_paid"), ZERO).alias("total_paid"),
+            F.coalesce(F.col("orders"), _zero()).alias("orders"),
+            F.coalesce(F.col("delivered_orders"), _zero()).alias("delivered_orders"),
+            F.coalesce(F.col("total_paid"), _zero()).alias("total_paid"),
             "cart_count",
             "last_order_date",
         )
@@ -103,15 +105,15 @@ def category_sales_summary(shop: Shop) -> DataFrame:
     )
     per_category = products.groupBy("categoryid").agg(
         F.count(F.lit(1)).alias("products"),
-        F.sum(F.coalesce(F.col("units"), ZERO)).alias("units_sold"),
-        F.sum(F.coalesce(F.col("delivered_units"), ZERO) * F.col("product_price")).alias("delivered_revenue"),
+        F.sum(F.coalesce(F.col("units"), _zero())).alias("units_sold"),
+        F.sum(F.coalesce(F.col("delivered_units"), _zero()) * F.col("product_price")).alias("delivered_revenue"),
     )
     return shop.categories.join(per_category, "categoryid", "left").select(
         "categoryid",
         "category_name",
-        F.coalesce(F.col("products"), ZERO).alias("products"),
-        F.coalesce(F.col("units_sold"), ZERO).alias("units_sold"),
-        F.coalesce(F.col("delivered_revenue"), ZERO).alias("delivered_revenue"),
+        F.coalesce(F.col("products"), _zero()).alias("products"),
+        F.coalesce(F.col("units_sold"), _zero()).alias("units_sold"),
+        F.coalesce(F.col("delivered_revenue"), _zero()).alias("delivered_revenue"),
     )
 
 

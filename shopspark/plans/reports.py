@@ -110,10 +110,6 @@ def batch_product_search(spark: SparkSession, root: str, keys: DataFrame, key_co
     return lookups.batch_product_search(load_shop(spark, root).products, keys, key_col)
 
 
-def distinct_manufacturers(products: DataFrame) -> DataFrame:
-    """Distinct non-null manufacturer values exactly as stored, as ``search_key``."""
-    return products.select(F.col("manufacturer").alias("search_key")).filter(F.col("search_key").isNotNull()).distinct()
-
 
 # Reference SQL (DuckDB dialect) for the reports at their default parameters.
 
