@@ -3,8 +3,11 @@
 Every report reads the catalogue (products with derived price, units sold
 and stock) or the order totals and applies a filter, an optional sort and a
 projection.  Category membership is a semi join against the categories rows
-carrying the requested name exactly (case and trailing spaces matter); the
-categories table is a fixed, small dimension, so it is broadcast.
+carrying the requested name exactly (case and trailing spaces matter).  No
+broadcast is forced there: the planner broadcasts the matching categories
+only when their measured size is under ``spark.sql.autoBroadcastJoinThreshold``
+and otherwise shuffles.  The one-row aggregates (a minimum or maximum) that
+other reports semi join against are broadcast, since one row is their bound.
 
 Sorts break ties by the primary key so the order is total and reproducible.
 """
@@ -30,7 +33,7 @@ def shop_catalog(shop: Shop) -> DataFrame:
 def in_category(products: DataFrame, categories: DataFrame, category: str | None) -> DataFrame:
     """Products whose category id belongs to any categories row named ``category`` exactly."""
     ids = categories.filter(F.col("category_name") == F.lit(category)).select("categoryid")
-    return products.join(F.broadcast(ids), "categoryid", "left_semi")
+    return products.join(ids, "categoryid", "left_semi")
 
 
 def products_by_spec(
@@ -140,13 +143,16 @@ def largest_order_in_period(
     empty unless that order falls in the period); ``scope="period"`` compares
     with the maximum inside the period.
     """
-    totals = order_totals(shop.orders, shop.orderlines, shop.products)
     in_range = F.col("order_date").between(_as_date(start), _as_date(end))
     if scope == "global":
+        totals = order_totals(shop.orders, shop.orderlines, shop.products)
         top = totals.agg(F.max("order_price").alias("order_price"))
         candidates = totals.filter(in_range)
     elif scope == "period":
-        candidates = totals.filter(in_range)
+        # Copies of an order row are identical, so the period can be cut
+        # before orders are deduplicated: the date filter reaches the scan
+        # and only the period's orders are joined to their lines.
+        candidates = order_totals(shop.orders.filter(in_range), shop.orderlines, shop.products)
         top = candidates.agg(F.max("order_price").alias("order_price"))
     else:
         raise ValueError(f"scope must be 'global' or 'period', not {scope!r}")

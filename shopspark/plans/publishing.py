@@ -117,12 +117,15 @@ def shop_snapshot_ingest(spark: SparkSession, root: str, out: str | None = None)
     version = store.publish(spark, out, tables)
     frames = []
     for name, df in shop.items():
-        read = df.agg(F.count(F.lit(1)).alias("rows_read"))
-        kept = store.read_published(spark, out, f"clean/{name}", version).agg(F.count(F.lit(1)).alias("rows_kept"))
+        label = F.lit(name).alias("table_name")
+        read = df.agg(F.count(F.lit(1)).alias("rows_read")).select(label, "rows_read")
+        kept = store.read_published(spark, out, f"clean/{name}", version).agg(
+            F.count(F.lit(1)).alias("rows_kept")
+        ).select(label, "rows_kept")
         rejected = store.read_published(spark, out, f"quarantine/{name}", version).agg(
             F.count(F.lit(1)).alias("rows_rejected")
-        )
-        frames.append(read.crossJoin(kept).crossJoin(rejected).select(F.lit(name).alias("table_name"), "*"))
+        ).select(label, "rows_rejected")
+        frames.append(read.join(kept, "table_name").join(rejected, "table_name"))
     result = frames[0]
     for f in frames[1:]:
         result = result.unionByName(f)
