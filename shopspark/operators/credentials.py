@@ -57,8 +57,13 @@ def _next_links(requests: DataFrame) -> DataFrame:
     )
 
 
-def successful_requests(requests: DataFrame, tokens: DataFrame, checkpoint_every: int = 4) -> DataFrame:
-    """``request_id`` of every request that succeeds (valid usernames, no NULL fields)."""
+def successful_requests(requests: DataFrame, tokens: DataFrame, checkpoint_every: int = 1) -> DataFrame:
+    """``request_id`` of every request that succeeds (valid usernames, no NULL fields).
+
+    Squaring the pointers joins ``jump`` with itself, so its plan doubles each
+    round; a reliable checkpoint every round keeps the plan one join deep and
+    lets a lost executor resume from the last round.
+    """
     live = requests.join(tokens, "username")
     first = (
         live.filter(F.col("old_token") == F.col("password"))

@@ -105,7 +105,7 @@ def apply_delivery_credits(spark: SparkSession, root: str, out: str | None = Non
     paid = derive.customer_total_paid(shop.customers, shop.orders, shop.orderlines, shop.products)
     out = out or store.work_root(spark, "delivery_credits")
     version = store.publish(
-        spark, out, {"credits": credits, "total_paid": changes.credit_total_paid(paid, credits)}
+        spark, out, {"credits": credits, "total_paid": lambda w: changes.credit_total_paid(paid, w["credits"])}
     )
     return store.read_published(spark, out, "credits", version)
 

@@ -20,20 +20,27 @@ from shopspark.sources.tables import Shop, load_feed, load_shop, load_table
 # Derived snapshot
 
 
-def derived_tables(shop: Shop) -> dict[str, DataFrame]:
-    """Products, orders, customers and reviews with every stored figure recomputed."""
+def derived_tables(shop: Shop) -> dict[str, store.TableSource]:
+    """Products, orders, customers and reviews with every stored figure
+    recomputed.  Customers' ``total_paid`` is summed from the written orders,
+    so order totals are computed once."""
     products = derive.catalog(shop.products, shop.orderlines, shop.orders)
     orders = derive.order_totals(shop.orders, shop.orderlines, shop.products)
-    figures = derive.cart_counts(shop.customers, shop.cartlines, shop.products).join(
-        derive.customer_total_paid(shop.customers, shop.orders, shop.orderlines, shop.products), "customerid"
-    )
     other = [c for c in shop.customers.columns if c != "customerid"]
-    # One row per customer id even where differing rows share an id: the
-    # greatest row (by its columns in table order) represents it.
-    representative = shop.customers.groupBy("customerid").agg(F.max(F.struct(*other)).alias("_row"))
-    customers = figures.join(representative, "customerid").select(
-        "customerid", *[F.col(f"_row.{c}").alias(c) for c in other], "cart_count", "total_paid"
-    )
+
+    def customers(written: dict[str, DataFrame]) -> DataFrame:
+        paid = derive.paid_by_customer(written["orders"])
+        figures = derive.cart_counts(shop.customers, shop.cartlines, shop.products).join(paid, "customerid", "left")
+        # One row per customer id even where differing rows share an id: the
+        # greatest row (by its columns in table order) represents it.
+        representative = shop.customers.groupBy("customerid").agg(F.max(F.struct(*other)).alias("_row"))
+        return figures.join(representative, "customerid").select(
+            "customerid",
+            *[F.col(f"_row.{c}").alias(c) for c in other],
+            "cart_count",
+            F.coalesce(F.col("total_paid"), F.lit(0).cast("long")).alias("total_paid"),
+        )
+
     reviews = derive.verified_feedback(shop.feedback, shop.orders, shop.orderlines)
     return {"products": products, "orders": orders, "customers": customers, "reviews": reviews}
 
@@ -173,12 +180,17 @@ def order_line_commit(
         "change_id",
         "left_semi",
     )
-    products = derive.catalog(shop.products, new_lines, shop.orders)
-    orders = derive.order_totals(shop.orders, new_lines, shop.products)
+    # Products and orders are derived from the written line snapshot, so the
+    # feed is applied once.
     version = store.publish(
         spark,
         out,
-        {"orderlines": new_lines, "products": products, "orders": orders, "quarantine/line_changes": malformed},
+        {
+            "orderlines": new_lines,
+            "products": lambda w: derive.catalog(shop.products, w["orderlines"], shop.orders),
+            "orders": lambda w: derive.order_totals(shop.orders, w["orderlines"], shop.products),
+            "quarantine/line_changes": malformed,
+        },
         version=batch_id,
     )
     touched = changes.touched_keys(feed, ["orderid"])

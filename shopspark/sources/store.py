@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -78,15 +79,24 @@ def _location(spark: SparkSession, root: str, version: str) -> str | None:
     return row["location"]
 
 
+TableSource = DataFrame | Callable[[dict[str, DataFrame]], DataFrame]
+
+
 def publish(
     spark: SparkSession,
     root: str,
-    tables: dict[str, DataFrame],
+    tables: dict[str, TableSource],
     version: str | None = None,
     partition_by: dict[str, list[str]] | None = None,
 ) -> str:
     """Write ``tables`` as one new version under ``root`` and commit it.
 
+    Tables are written in the given order.  A table may be given as a
+    function of the tables written before it in this attempt (each read back
+    from its files), so a table that several others are derived from is
+    computed once, and the later tables start from stored files rather than
+    from its lineage.
+
     Passing the same ``version`` again after a failure writes a fresh attempt
     of that still uncommitted version; an already committed version is left
     untouched and returned, which makes a rerun of the same batch a no-op.
@@ -97,11 +107,14 @@ def publish(
         return version
     attempt = uuid.uuid4().hex
     location = f"{root}/versions/{version}/{attempt}"
-    for name, df in tables.items():
+    written: dict[str, DataFrame] = {}
+    for name, source in tables.items():
+        df = source(dict(written)) if callable(source) else source
         writer = df.write.mode("errorifexists")
         if partition_by and name in partition_by:
             writer = writer.partitionBy(*partition_by[name])
         writer.parquet(f"{location}/{name}")
+        written[name] = spark.read.parquet(f"{location}/{name}")
     record = spark.createDataFrame(
         [(version, location, sorted(tables))], "version string, location string, tables array<string>"
     ).withColumn("committed_at", F.current_timestamp())
