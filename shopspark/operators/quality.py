@@ -57,25 +57,26 @@ def rule_hits(df: DataFrame, table: str, rules: list[tuple[str, Column]]) -> Dat
     )
 
 
+def not_null_rules(table: str) -> list[tuple[str, Column]]:
+    """``not_null:<column>`` for every required column of ``table``."""
+    return [(f"not_null:{c}", F.col(c).isNull()) for c in schema.REQUIRED[table]]
+
+
+def length_rules(table: str) -> list[tuple[str, Column]]:
+    """``length:<column>``: text longer than its limit once trailing spaces
+    are removed (length counts code points as stored)."""
+    return [(f"length:{c}", F.length(F.rtrim(F.col(c))) > n) for c, n in schema.MAX_LENGTH.get(table, {}).items()]
+
+
 def not_null_violations(shop: Shop) -> DataFrame:
     """Rows with NULL in a required column; rule ``not_null:<column>``."""
-    return _union(
-        rule_hits(df, name, [(f"not_null:{c}", F.col(c).isNull()) for c in schema.REQUIRED[name]])
-        for name, df in shop.items()
-    )
+    return _union(rule_hits(df, name, not_null_rules(name)) for name, df in shop.items())
 
 
 def type_bound_violations(shop: Shop) -> DataFrame:
     """Text longer than its declared limit once trailing spaces are removed;
     rule ``length:<column>``.  Length counts code points as stored."""
-    return _union(
-        rule_hits(
-            df,
-            name,
-            [(f"length:{c}", F.length(F.rtrim(F.col(c))) > n) for c, n in schema.MAX_LENGTH.get(name, {}).items()],
-        )
-        for name, df in shop.items()
-    )
+    return _union(rule_hits(df, name, length_rules(name)) for name, df in shop.items())
 
 
 def check_rules(table: str) -> list[tuple[str, Column]]:
@@ -108,14 +109,27 @@ def check_violations(shop: Shop) -> DataFrame:
     return _union(rule_hits(df, name, check_rules(name)) for name, df in shop.items())
 
 
+def row_rule_violations(shop: Shop) -> DataFrame:
+    """Not-null, length and check violations together, evaluated in one scan
+    of each table (the union of the three families above)."""
+    return _union(
+        rule_hits(df, name, not_null_rules(name) + length_rules(name) + check_rules(name))
+        for name, df in shop.items()
+    )
+
+
 def primary_key_violations(shop: Shop) -> DataFrame:
-    """Keys held by two or more rows, identical copies included."""
+    """Keys held by two or more rows, identical copies included.
+
+    Rows are counted per key columns (every key is numeric, so grouping the
+    columns groups exactly as their text would) and only repeated keys are
+    turned into text.
+    """
     return _union(
-        df.select(row_key(name).alias("row_key"))
-        .groupBy("row_key")
+        df.groupBy(*schema.KEYS[name])
         .agg(F.count(F.lit(1)).alias("n_rows"))
         .filter(F.col("n_rows") > 1)
-        .select(F.lit(name).alias("table_name"), F.lit("primary_key").alias("rule"), "row_key", "n_rows")
+        .select(F.lit(name).alias("table_name"), F.lit("primary_key").alias("rule"), row_key(name).alias("row_key"), "n_rows")
         for name, df in shop.items()
     )
 
@@ -161,15 +175,7 @@ def foreign_key_violations(shop: Shop) -> DataFrame:
 
 def all_violations(shop: Shop) -> DataFrame:
     """Union of every rule family."""
-    return _union(
-        [
-            not_null_violations(shop),
-            type_bound_violations(shop),
-            check_violations(shop),
-            key_violations(shop),
-            foreign_key_violations(shop),
-        ]
-    )
+    return _union([row_rule_violations(shop), key_violations(shop), foreign_key_violations(shop)])
 
 
 def quarantine_keys(shop: Shop) -> DataFrame:

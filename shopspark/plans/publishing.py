@@ -79,48 +79,50 @@ def nightly_derived_refresh(spark: SparkSession, root: str, out: str | None = No
 # Validated ingest
 
 
-def split_for_ingest(shop: Shop) -> dict[str, tuple[DataFrame, DataFrame]]:
-    """Per table, (clean rows, quarantined rows with ``rules``).
+def split_for_ingest(shop: Shop, name: str, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(clean rows, quarantined rows with ``rules``) of one table, given the
+    keys to quarantine (``quality.quarantine_keys``).
 
     A key named by any rule is quarantined with all its rows, except a key
     whose rows are identical copies named only by ``primary_key``: one copy
     is kept and the extra copies are quarantined.
     """
-    listed = quality.quarantine_keys(shop).cache()
     pk_only = F.col("rules") == F.array(F.lit("primary_key"))
-    result = {}
-    for name, df in shop.items():
-        cols = df.columns
-        keyed = df.withColumn("row_key", quality.row_key(name))
-        named = listed.filter(F.col("table_name") == name).select("row_key", "rules")
-        clean = keyed.join(named, "row_key", "left_anti").drop("row_key")
-        hit = keyed.join(named, "row_key")
-        copies = (
-            hit.filter(pk_only)
-            .groupBy("row_key", "rules")
-            .agg(F.count(F.lit(1)).alias("_n"), F.count_distinct(F.struct(*cols)).alias("_d"), F.max(F.struct(*cols)).alias("_row"))
-            .filter(F.col("_d") == 1)
-        )
-        rescued = copies.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
-        extra = copies.filter(F.col("_n") > 1).select(
-            F.explode(F.array_repeat(F.col("_row"), (F.col("_n") - 1).cast("int"))).alias("_row"), "rules"
-        ).select(*[F.col(f"_row.{c}").alias(c) for c in cols], "rules")
-        refused = hit.join(copies.select("row_key"), "row_key", "left_anti").drop("row_key")
-        result[name] = (clean.unionByName(rescued), refused.unionByName(extra))
-    return result
+    df = shop.table(name)
+    cols = df.columns
+    keyed = df.withColumn("row_key", quality.row_key(name))
+    named = listed.filter(F.col("table_name") == name).select("row_key", "rules")
+    clean = keyed.join(named, "row_key", "left_anti").drop("row_key")
+    hit = keyed.join(named, "row_key")
+    copies = (
+        hit.filter(pk_only)
+        .groupBy("row_key", "rules")
+        .agg(F.count(F.lit(1)).alias("_n"), F.count_distinct(F.struct(*cols)).alias("_d"), F.max(F.struct(*cols)).alias("_row"))
+        .filter(F.col("_d") == 1)
+    )
+    rescued = copies.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
+    extra = copies.filter(F.col("_n") > 1).select(
+        F.explode(F.array_repeat(F.col("_row"), (F.col("_n") - 1).cast("int"))).alias("_row"), "rules"
+    ).select(*[F.col(f"_row.{c}").alias(c) for c in cols], "rules")
+    refused = hit.join(copies.select("row_key"), "row_key", "left_anti").drop("row_key")
+    return clean.unionByName(rescued), refused.unionByName(extra)
 
 
 def shop_snapshot_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Read the seven tables under their declared schemas, validate every
     row, publish clean tables and a quarantine as one version, and report
-    ``table_name, rows_read, rows_kept, rows_rejected``."""
+    ``table_name, rows_read, rows_kept, rows_rejected``.
+
+    The keys to quarantine and their rules are written first (as ``rules``);
+    every table is then split against those stored keys, so validation runs
+    once and each split reads a small stored table instead of its lineage.
+    """
     shop = load_shop(spark, root)
     out = out or store.work_root(spark, "ingest")
-    parts = split_for_ingest(shop)
-    tables: dict[str, DataFrame] = {}
-    for name, (clean, refused) in parts.items():
-        tables[f"clean/{name}"] = clean
-        tables[f"quarantine/{name}"] = refused
+    tables: dict[str, store.TableSource] = {"rules": quality.quarantine_keys(shop)}
+    for name, _ in shop.items():
+        tables[f"clean/{name}"] = lambda w, name=name: split_for_ingest(shop, name, w["rules"])[0]
+        tables[f"quarantine/{name}"] = lambda w, name=name: split_for_ingest(shop, name, w["rules"])[1]
     version = store.publish(spark, out, tables)
     frames = []
     for name, df in shop.items():
@@ -208,9 +210,7 @@ def review_intake(spark: SparkSession, root: str, out: str | None = None) -> Dat
     out = out or store.work_root(spark, "reviews")
     cols = [f.name for f in schema.FEEDBACK.fields]
     named = (
-        quality.not_null_violations(shop)
-        .unionByName(quality.type_bound_violations(shop))
-        .unionByName(quality.check_violations(shop))
+        quality.row_rule_violations(shop)
         .unionByName(quality.foreign_key_violations(shop))
         .filter(F.col("table_name") == "feedback")
         .select("row_key")
