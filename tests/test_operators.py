@@ -189,3 +189,42 @@ def test_inventory_changes_do_not_depend_on_batch_boundaries(spark, feed, cut):
             if image is not None and image[2] > 0 and image[0] in (1, 2):
                 expect[image[1]] += sign * image[2]
     assert rows(whole, "productid", "total_sale") == sorted(expect.items())
+
+
+def like_regex(key: str) -> str:
+    """Brute-force ILIKE '%key%': ``%`` any run, ``_`` one character, a
+    backslash makes the next character literal."""
+    import re
+
+    out, i = [], 0
+    while i < len(key):
+        ch = key[i]
+        if ch == "\\" and i + 1 < len(key):
+            out.append(re.escape(key[i + 1]))
+            i += 2
+            continue
+        out.append(".*" if ch == "%" else "." if ch == "_" else re.escape(ch))
+        i += 1
+    return "(?s).*" + "".join(out) + ".*"
+
+
+def test_batch_search_matches_brute_force_for_every_key_shape(spark):
+    import re
+
+    from shopspark.operators import lookups
+
+    names = ["LG UltraGear 27", "Galaxy Tab S9", "HP Envy x360", "iPad Pro 11", "50% Off Cable", "a_b", "ab", "x", "Nova "]
+    products = spark.createDataFrame(
+        [(i + 1, 1, n, 10, 1000, 500) for i, n in enumerate(names)],
+        "productid bigint, categoryid int, product_name string, discount int, original_price bigint, import_price bigint",
+    )
+    keys = ["lg", "LG", "Tab", "x", "a_b", r"a\_b", "50\\%", "%", "_", "__", "", "nova ", "Nova", "p%o", "zz", "e"]
+    keyframe = spark.createDataFrame([(k,) for k in keys] + [(None,)], "search_key string")
+    got = sorted((r["search_key"], r["productid"]) for r in lookups.batch_product_search(products, keyframe).collect())
+    want = sorted(
+        (k, i + 1)
+        for k in set(keys)
+        for i, n in enumerate(names)
+        if re.fullmatch(like_regex(k.lower()), n.lower())
+    )
+    assert got == want
