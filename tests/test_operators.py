@@ -213,6 +213,7 @@ def test_batch_search_matches_brute_force_for_every_key_shape(spark):
 
     from shopspark.operators import lookups
 
+    # Product names made up for this test.
     names = ["LG UltraGear 27", "Galaxy Tab S9", "HP Envy x360", "iPad Pro 11", "50% Off Cable", "a_b", "ab", "x", "Nova "]
     products = spark.createDataFrame(
         [(i + 1, 1, n, 10, 1000, 500) for i, n in enumerate(names)],
