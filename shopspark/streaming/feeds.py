@@ -51,12 +51,17 @@ class KeyedSink:
     Each batch becomes its own committed version (``batch_id`` as the version
     name), so writes cost the size of the batch, not of the table, and a
     re-executed batch is skipped.  Readers take, per key, the row of the
-    highest batch.
+    highest batch.  Once ``compact_every`` batches have accumulated since the
+    last compaction, a read also publishes the latest rows as a compacted
+    version, so later reads start from it instead of from every batch.
     """
 
-    def __init__(self, root: str, keys: Sequence[str]):
+    COMPACTED = "-compacted"
+
+    def __init__(self, root: str, keys: Sequence[str], compact_every: int = 32):
         self.root = root.rstrip("/")
         self.keys = list(keys)
+        self.compact_every = compact_every
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         store.publish(rows.sparkSession, self.root, {"rows": rows.withColumn("_batch", F.lit(batch_id))}, version=f"{batch_id:012d}")
@@ -65,11 +70,29 @@ class KeyedSink:
         commits = store.committed_versions(spark, self.root)
         if commits is None:
             return spark.createDataFrame([], empty_schema)
-        locations = [r["location"] for r in commits.groupBy("version").agg(F.max("location").alias("location")).collect()]
-        rows = spark.read.parquet(*[f"{loc}/rows" for loc in locations])
+        # One row per committed version: metadata, not data.
+        located = {
+            r["version"]: r["location"]
+            for r in commits.groupBy("version").agg(F.max("location").alias("location")).collect()
+        }
+        compactions = sorted(v for v in located if v.endswith(self.COMPACTED))
+        covered = int(compactions[-1].removesuffix(self.COMPACTED)) if compactions else -1
+        newer = sorted(v for v in located if not v.endswith(self.COMPACTED) and int(v) > covered)
+        paths = [f"{located[v]}/rows" for v in ([compactions[-1]] if compactions else []) + newer]
+        if not paths:
+            return spark.createDataFrame([], empty_schema)
+        rows = spark.read.parquet(*paths)
         values = [c for c in rows.columns if c not in self.keys and c != "_batch"]
-        latest = rows.groupBy(*self.keys).agg(F.max(F.struct("_batch", *values)).alias("_r"))
-        return latest.select(*self.keys, *[F.col(f"_r.{c}").alias(c) for c in values])
+        latest = (
+            rows.groupBy(*self.keys)
+            .agg(F.max(F.struct("_batch", *values)).alias("_r"))
+            .select(*self.keys, *[F.col(f"_r.{c}").alias(c) for c in values], F.col("_r._batch").alias("_batch"))
+        )
+        if len(newer) >= self.compact_every:
+            version = f"{int(newer[-1]):012d}{self.COMPACTED}"
+            store.publish(spark, self.root, {"rows": latest.select(*rows.columns)}, version=version)
+            latest = store.read_published(spark, self.root, "rows", version)
+        return latest.select(*self.keys, *values)
 
 
 def pinned(df: DataFrame, root: str) -> DataFrame:

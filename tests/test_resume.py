@@ -88,3 +88,18 @@ def test_stream_restart_with_replays_equals_batch(spark, tmp_path):
     result = feeds.stream_inventory(stream, shop.products, shop.orderlines, shop.orders, sink, checkpoint)
     batch = changes.apply_inventory_changes(shop.products, shop.orderlines, shop.orders, feed)
     assert rows(result.select("productid", "total_sale", "stock")) == rows(batch.select("productid", "total_sale", "stock"))
+
+
+def test_keyed_sink_compaction_keeps_the_latest_row_per_key(spark, tmp_path):
+    sink = feeds.KeyedSink(str(tmp_path / "sink"), ["k"], compact_every=2)
+    empty = "k bigint, v bigint"
+    want = {}
+    for batch in range(7):
+        data = [(batch % 3, batch * 10), (batch + 100, batch), (None, batch)]
+        sink.write(spark.createDataFrame(data, empty), batch)
+        for k, v in data:
+            want[k] = v
+        got = {r["k"]: r["v"] for r in sink.current(spark, empty).collect()}
+        assert got == want
+    versions = {r["version"] for r in store.committed_versions(spark, sink.root).collect()}
+    assert any(v.endswith(feeds.KeyedSink.COMPACTED) for v in versions)
