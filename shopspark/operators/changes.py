@@ -407,10 +407,8 @@ def update_where(df: DataFrame, condition: Column, assignments: dict[str, Column
     """Set several columns where ``condition`` holds; every right-hand side
     reads the row's old values (one projection).  Adds ``changed``."""
     holds = F.coalesce(condition, F.lit(False))
-    updated = df.withColumns(
-        {c: F.when(holds, expr.cast(df.schema[c].dataType)).otherwise(F.col(c)) for c, expr in assignments.items()}
-    )
-    return updated.withColumn("changed", holds)
+    updated = {c: F.when(holds, expr.cast(df.schema[c].dataType)).otherwise(F.col(c)) for c, expr in assignments.items()}
+    return df.withColumns(updated | {"changed": holds})
 
 
 def update_change_records(df: DataFrame, condition: Column, assignments: dict[str, Column]) -> DataFrame:

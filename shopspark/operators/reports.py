@@ -70,7 +70,8 @@ def product_reviews(shop: Shop, product_name: str) -> DataFrame:
     """Verified reviews of every product with exactly this name, with reviewer name and star text."""
     named = shop.products.filter(F.col("product_name") == F.lit(product_name)).select("productid")
     reviews = verified_feedback(shop.feedback, shop.orders, shop.orderlines).join(named, "productid", "left_semi")
-    people = shop.customers.select("customerid", "first_name", "last_name").distinct()
+    # Every distinct customer row counts: one customer may be listed with two addresses.
+    people = shop.customers.distinct().select("customerid", "first_name", "last_name")
     return reviews.join(people, "customerid").select(
         "customerid",
         "productid",

@@ -153,7 +153,7 @@ r AS (SELECT f.*, p.purchased_date FROM (SELECT DISTINCT * FROM feedback) f
 SELECT r.customerid, r.productid, c.first_name || ' ' || c.last_name AS fullname,
        CAST(r.rate AS VARCHAR) || '*' AS rate, r.comments, r.feedback_date, r.media1, r.media2,
        r.purchased_date
-FROM r JOIN (SELECT DISTINCT customerid, first_name, last_name FROM customers) c USING (customerid)
+FROM r JOIN (SELECT DISTINCT * FROM customers) c USING (customerid)
 """
 
 LIST_CATEGORIES_SQL = "SELECT categoryid, category_name FROM categories"

@@ -52,12 +52,15 @@ def committed_versions(spark: SparkSession, root: str) -> DataFrame | None:
         return None
 
 
-def latest_version(spark: SparkSession, root: str) -> str | None:
+def latest_version(spark: SparkSession, root: str, table: str | None = None) -> str | None:
+    """The version committed last, whatever its name; with ``table``, the last one that holds it."""
     commits = committed_versions(spark, root)
     if commits is None:
         return None
-    row = commits.agg(F.max("version").alias("v")).first()
-    return None if row is None else row["v"]
+    if table is not None:
+        commits = commits.filter(F.array_contains("tables", table))
+    row = commits.agg(F.max(F.struct("committed_at", "version")).alias("last")).first()
+    return row["last"]["version"] if row and row["last"] else None
 
 
 # Commit records never change once written, so locations resolved or written
@@ -124,8 +127,8 @@ def publish(
 
 
 def read_published(spark: SparkSession, root: str, table: str, version: str | None = None) -> DataFrame:
-    """Read ``table`` from the given committed version, or from the newest one."""
-    version = version or latest_version(spark, root)
+    """Read ``table`` from the given committed version, or from the newest one that holds it."""
+    version = version or latest_version(spark, root, table)
     location = None if version is None else _location(spark, root, version)
     if location is None:
         raise FileNotFoundError(f"no committed version under {root}")
