@@ -141,8 +141,11 @@ def best_cut(scored: DataFrame) -> float:
     below, everything = Window.orderBy("bin"), Window.partitionBy()
     part = lambda n: (F.sum(n).over(below) - F.col(n)) / F.nullif(F.sum(n).over(everything), F.lit(0))
     # Bad ones below the cut are rejected rightly, good ones wrongly.
-    row = bins.select("bin", (part("bad") - part("good")).alias("gain")).filter("gain IS NOT NULL").agg(F.max(F.struct("gain", "bin")).alias("m")).first()
-    return row["m"]["bin"] * _BIN if row["m"] else 0.0
+    # The cut lies in the middle of the empty bins below.
+    middle = (F.col("bin") + F.coalesce(F.lag("bin").over(below) + 1, "bin")) / 2
+    gains = bins.select((part("bad") - part("good")).alias("gain"), middle.alias("cut")).filter("gain IS NOT NULL")
+    row = gains.agg(F.max(F.struct("gain", "cut")).alias("best")).first()
+    return row["best"]["cut"] * _BIN if row["best"] else 0.0
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, bool]] = RULES) -> DataFrame:
