@@ -13,7 +13,8 @@ Long texts have several sketches, each for a part of the digests, so the work
 per piece stays the same.
 
 Likeness is the Jaccard similarity of the pieces, from the number of recovered
-differences.  Everything is built-in expressions over one row: no shuffle.
+differences.  Everything is built-in expressions over one row: no
+shuffle.
 
 Defined results: a null text is an empty one; two empty texts have likeness 1;
 pieces repeated within a text count once; should the largest sketch fail too,
@@ -27,6 +28,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopspark.llm import tables
+
 WORDS = 8
 REGIONS = 3
 CELLS = 32  # per region
@@ -159,6 +162,8 @@ def fingerprint_versions(versions: DataFrame) -> DataFrame:
         digests(F.col("edited")).alias("other"),
         digests(F.col("next_text")).alias("following"),
     )
+    # Stored, since each digest is used by several sketches.
+    listed = tables.save(listed, "paragraph_digests")
     named = listed.withColumn("fingerprint", fingerprint(F.col("own"))).withColumn(
         "edited_fingerprint", fingerprint(F.col("other"))
     )
