@@ -6,19 +6,20 @@ an invertible Bloom lookup sketch: every digest is combined by exclusive or into
 one cell of each of three regions.  Subtracting two sketches cancels all that
 the versions share.  A cell left with a single digest reveals it; taking that
 digest out of its other cells reveals more, until the sketch is empty and all
-differences are known.  If that fails, the versions differ in more pieces than
-the sketch can hold, and larger sketches are tried.
+differences are known.
 
-Long texts have several sketches, each for a part of the digests, so the work
-per piece stays the same.
+Long texts have several small sketches, each for a part of the digests, so the
+work per piece stays the same.  Where the differences of a part can't be told
+apart, its digests are dealt to ``FAN`` sketches with new places, and so on:
+every retry has ``FAN`` times the cells.
 
 Likeness is the Jaccard similarity of the pieces, from the number of recovered
 differences.  Everything is built-in expressions over one row: no
 shuffle.
 
 Defined results: a null text is an empty one; two empty texts have likeness 1;
-pieces repeated within a text count once; should the largest sketch fail too,
-the differences are null and the likeness is 0.
+pieces repeated within a text count once; should the last retry fail too, the
+differences are null and the likeness is 0.
 """
 
 from __future__ import annotations
@@ -32,10 +33,11 @@ from shopspark.llm import tables
 
 WORDS = 8
 REGIONS = 3
-CELLS = 32  # per region
-PIECES = 64  # about so many digests share a sketch
-# Each retry has cells for four times as many differences.
-TRIES = 4
+CELLS = 8  # per region
+PIECES = 16  # at most about so many digests share a sketch
+FAN = 4
+TRIES = 8
+_PEELS = 12
 _CHECK = (1 << 24) - 1
 _PIECE = rf"(?:[^\x20\x09-\x0D]++[\x20\x09\x0B-\x0D]*+){{1,{WORDS}}}"
 
@@ -64,67 +66,77 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def _split(values: Column, level: Column) -> list[Column]:
+    """Digests dealt out by two of their bits, other ones at every level."""
+
+    def dealt(i: int) -> Column:
+        return F.filter(values, lambda v: F.call_function("shiftright", v, 24 + 2 * level).bitwiseAND(F.lit(FAN - 1).cast("long")) == i)
+
+    return [dealt(i) for i in range(FAN)]
+
+
+def _levels(n: Column) -> Column:
+    """How often the digests of a text of ``n`` pieces are dealt out."""
+    return F.ceil(F.log2(F.greatest(n, F.lit(PIECES)) / PIECES) / 2).cast("int")
+
+
 def parts(values: Column, n: Column) -> Column:
     """Digests dealt out to as many sketches as a text of ``n`` pieces has."""
-    count = F.pow(F.lit(2), F.ceil(F.log2(F.greatest(n, F.lit(PIECES)) / PIECES))).cast("int")
-    return _let(
-        F.struct(values.alias("v"), count.alias("n")),
-        lambda s: F.when(s["n"] == 1, F.array(s["v"])).otherwise(
-            F.transform(
-                F.sequence(F.lit(0), s["n"] - 1),
-                lambda i: F.filter(s["v"], lambda v: F.shiftright(v, 24).bitwiseAND((s["n"] - 1).cast("long")) == i),
-            )
-        ),
+    return F.aggregate(
+        F.slice(F.sequence(F.lit(-1), _levels(n) - 1), F.lit(2), _levels(n)),
+        F.array(values),
+        lambda held, level: F.flatten(F.transform(held, lambda p: F.array(*_split(p, level)))),
     )
 
 
-def _combine(cells: Column, values: Column, width: int) -> Column:
+def _combine(cells: Column, values: Column, seed: Column) -> Column:
     """``cells`` with every value combined into its cell of each region."""
-    places = F.flatten(
-        F.transform(
-            values,
-            lambda v: F.array(
-                *[F.struct((F.xxhash64(v, F.lit(r)).bitwiseAND(F.lit(width - 1)).cast("int") + width * r).alias("at"), v.alias("v")) for r in range(REGIONS)]
+
+    def placed(v: Column) -> Column:
+        return _let(
+            F.xxhash64(v, seed),
+            lambda h: F.struct(
+                v.alias("v"),
+                *[(F.shiftright(h, 8 * r).bitwiseAND(F.lit(CELLS - 1).cast("long")).cast("int") + CELLS * r).alias(f"at{r}") for r in range(REGIONS)],
             ),
         )
-    )
-    return F.aggregate(
-        places,
-        cells,
-        lambda held, p: F.concat(
-            F.slice(held, F.lit(1), p["at"]),
-            F.array(F.get(held, p["at"]).bitwiseXOR(p["v"])),
-            F.slice(held, p["at"] + 2, F.size(held)),
-        ),
-    )
 
+    def put(held: Column, p: Column) -> Column:
+        pieces, start = [], F.lit(1)
+        for r in range(REGIONS):
+            at = p[f"at{r}"]
+            pieces += [F.slice(held, start, at + 1 - start), F.array(F.get(held, at).bitwiseXOR(p["v"]))]
+            start = at + 2
+        return F.concat(*pieces, F.slice(held, start, F.lit(CELLS * REGIONS)))
+
+    return F.aggregate(F.transform(values, placed), cells, put)
 
-def sketch(values: Column, width: int = CELLS) -> Column:
-    """The cells of a fingerprint with ``width`` cells per region."""
-    return _combine(F.array_repeat(F.lit(0).cast("long"), F.lit(width * REGIONS)), values, width)
+
+def sketch(values: Column, seed: Column | None = None) -> Column:
+    """The cells that hold ``values``; another seed gives them other places."""
+    empty = F.array_repeat(F.lit(0).cast("long"), F.lit(CELLS * REGIONS))
+    return _combine(empty, values, F.lit(0) if seed is None else seed)
 
 
 def subtract(a: Column, b: Column) -> Column:
     return F.zip_with(a, b, lambda x, y: x.bitwiseXOR(y))
 
 
-def peel(cells: Column, width: int) -> Column:
+def peel(cells: Column, seed: Column | None = None) -> Column:
     """All digests held by a difference of sketches, or null if some can't be told apart."""
-    state = "struct<cells:array<long>,found:array<long>,next:array<long>>"
-    start = F.struct(cells.alias("cells"), _longs().alias("found"), F.lit(None).cast("array<long>").alias("next")).cast(state)
+    seed = F.lit(0) if seed is None else seed
+    state = "struct<cells:array<long>,found:array<long>,done:boolean>"
 
     def step(s: Column, _: Column) -> Column:
-        alone = F.array_distinct(F.filter(s["cells"], _is_digest))
-        look = F.struct(s["cells"].alias("cells"), s["found"].alias("found"), alone.alias("next"))
-        take = F.struct(
-            _combine(s["cells"], s["next"], width).alias("cells"),
-            F.concat(s["found"], s["next"]).alias("found"),
-            F.lit(None).cast("array<long>").alias("next"),
-        )
-        return F.when(s["next"].isNull(), look.cast(state)).when(F.size(s["next"]) == 0, s).otherwise(take.cast(state))
+        def take(alone: Column) -> Column:
+            left = F.when(F.size(alone) == 0, s["cells"]).otherwise(_combine(s["cells"], alone, seed))
+            return F.struct(left.alias("cells"), F.concat(s["found"], alone).alias("found"), (F.size(alone) == 0).alias("done")).cast(state)
+
+        return F.when(s["done"], s).otherwise(_let(F.array_distinct(F.filter(s["cells"], _is_digest)), take))
 
+    start = F.struct(cells.alias("cells"), _longs().alias("found"), F.lit(False).alias("done")).cast(state)
     return F.aggregate(
-        F.sequence(F.lit(1), F.lit(40)), start, step, lambda s: F.when(F.forall(s["cells"], lambda c: c == 0), s["found"])
+        F.sequence(F.lit(1), F.lit(_PEELS)), start, step, lambda s: F.when(F.forall(s["cells"], lambda c: c == 0), s["found"])
     )
 
 
@@ -134,21 +146,41 @@ def fingerprint(values: Column) -> Column:
     return F.base64(F.unhex(F.array_join(F.transform(cells, lambda c: F.lpad(F.hex(c), 16, "0")), "")))
 
 
+def differences(a: Column, b: Column) -> Column:
+    """Digests that only one of two versions has, recovered from their sketches."""
+    most = F.greatest(F.size(a), F.size(b))
+    pair = "struct<a:array<long>,b:array<long>>"
+    state = f"struct<todo:array<{pair}>,found:array<long>>"
+
+    def attempt(s: Column, k: Column) -> Column:
+        def tell(p: Column) -> Column:
+            return F.struct(p["a"].alias("a"), p["b"].alias("b"), peel(subtract(sketch(p["a"], k), sketch(p["b"], k)), k).alias("found"))
+
+        def sort_out(tried: Column) -> Column:
+            def larger(p: Column) -> Column:
+                level = _levels(most) + k
+                halves = zip(_split(p["a"], level), _split(p["b"], level))
+                return F.array(*[F.struct(x.alias("a"), y.alias("b")) for x, y in halves])
+
+            failed = F.filter(tried, lambda p: p["found"].isNull())
+            told = F.transform(F.filter(tried, lambda p: p["found"].isNotNull()), lambda p: p["found"])
+            return F.struct(
+                F.flatten(F.transform(failed, larger)).alias("todo"), F.concat(s["found"], F.flatten(told)).alias("found")
+            ).cast(state)
+
+        return F.when(F.size(s["todo"]) == 0, s).otherwise(_let(F.transform(s["todo"], tell), sort_out))
+
+    pairs = F.zip_with(parts(a, most), parts(b, most), lambda x, y: F.struct(x.alias("a"), y.alias("b")))
+    start = F.struct(pairs.alias("todo"), _longs().alias("found")).cast(state)
+    return F.aggregate(F.sequence(F.lit(0), F.lit(TRIES - 1)), start, attempt, lambda s: F.when(F.size(s["todo"]) == 0, s["found"]))
+
+
 def compare(versions: DataFrame, a: str, b: str, out: str) -> DataFrame:
     """Add ``{out}_changes`` (digests of the pieces that only one of two versions
     has) and ``{out}`` (their likeness), from columns of digests."""
-    n, most = F.size(a) + F.size(b), F.greatest(F.size(a), F.size(b))
-    widths = [CELLS * 4**k for k in range(TRIES)]
-    changes = F.flatten(
-        F.zip_with(
-            parts(F.col(a), most),
-            parts(F.col(b), most),
-            lambda x, y: F.coalesce(*[peel(subtract(sketch(x, w), sketch(y, w)), w) for w in widths]),
-        )
-    )
-    found = F.size(f"{out}_changes")
+    n, found = F.size(a) + F.size(b), F.size(f"{out}_changes")
     likeness = F.when(n == 0, 1.0).when(F.col(f"{out}_changes").isNull(), 0.0).otherwise((n - found) / (n + found))
-    return versions.withColumn(f"{out}_changes", changes).withColumn(out, likeness)
+    return versions.withColumn(f"{out}_changes", differences(F.col(a), F.col(b))).withColumn(out, likeness)
 
 
 def fingerprint_versions(versions: DataFrame) -> DataFrame:
