@@ -9,7 +9,7 @@ product feed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopspark.functions.expressions import sale_price
@@ -33,34 +33,42 @@ def price_events(product_changes: DataFrame) -> DataFrame:
 def prices_as_of(images: DataFrame, product_changes: DataFrame, products: DataFrame) -> DataFrame:
     """Add ``product_price`` in force at each image's ``ts``.
 
-    ``images`` needs a unique ``image_id`` plus ``productid`` and ``ts``.  The
-    latest product change with ``ts`` at or before the image (ties by seq, then
-    change_id) sets the price; a delete prices the image as NULL; without any
-    earlier change the snapshot price applies.  Images only meet the changes
-    of their own product, and the pick is a partial ``max`` aggregate per
-    image, so no product's history is sorted in one task.
+    ``images`` needs ``productid`` and ``ts``.  The latest product change with
+    ``ts`` at or before the image (ties by seq, then change_id) sets the price;
+    a delete prices the image as NULL; without any earlier change the snapshot
+    price applies.
+
+    Images and changes of a product are lined up hour by hour.  Each hour starts
+    with the last change of the hours before it, so no image is paired with a
+    product's whole history, and the images of a best seller spread over tasks.
     """
-    events = price_events(product_changes).select(
-        "productid",
-        F.col("ts").alias("_ets"),
-        F.struct(F.col("ts"), "seq", "change_id", "price", "deleted").alias("_event"),
+    events = (
+        price_events(product_changes)
+        .filter(F.col("productid").isNotNull() & F.col("ts").isNotNull())
+        .select("productid", "ts", F.struct("ts", "seq", "change_id", "price", "deleted").alias("_event"))
     )
-    latest = (
-        images.select("image_id", "productid", "ts")
-        .join(events, "productid")
-        .filter(F.col("_ets") <= F.col("ts"))
-        .groupBy("image_id")
-        .agg(F.max("_event").alias("_event"))
+    timeline = (
+        images.withColumn("_is_image", F.lit(True))
+        .unionByName(events.withColumn("_is_image", F.lit(False)), allowMissingColumns=True)
+        .withColumn("_hour", F.date_trunc("hour", "ts"))
     )
+    hours = timeline.groupBy("productid", "_hour").agg(F.max("_event").alias("_last"))
+    earlier = Window.partitionBy("productid").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = hours.select("productid", "_hour", F.max("_last").over(earlier).alias("_carried"))
+    # Changes at the very time of an image count: equal times share a frame.
+    so_far = Window.partitionBy("productid", "_hour").orderBy("ts").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     snapshot = product_prices(products).withColumnRenamed("product_price", "_snapshot_price")
     return (
-        images.join(latest, "image_id", "left")
+        timeline.withColumn("_event", F.max("_event").over(so_far))
+        .filter("_is_image")
+        .join(carried, ["productid", "_hour"], "left")
+        .withColumn("_event", F.coalesce("_event", "_carried"))
         .join(snapshot, "productid", "left")
         .withColumn(
             "product_price",
             F.when(F.col("_event").isNull(), F.col("_snapshot_price")).otherwise(F.col("_event.price")),
         )
-        .drop("_event", "_snapshot_price")
+        .drop("_event", "_carried", "_hour", "_is_image", "_snapshot_price")
     )
 
 
@@ -78,7 +86,6 @@ def order_totals_at_change_time_prices(
         signed_images(distinct_changes(line_changes))
         .filter(F.col("quantity") > 0)
         .join(known, "productid", "left_semi")
-        .withColumn("image_id", F.struct("change_id", "sign"))
     )
     priced = prices_as_of(images, product_changes, products).filter(F.col("product_price").isNotNull())
     deltas = priced.groupBy("orderid").agg(

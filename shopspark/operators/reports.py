@@ -30,6 +30,15 @@ def shop_catalog(shop: Shop) -> DataFrame:
     return catalog(shop.products, shop.orderlines, shop.orders)
 
 
+def catalog_of(shop: Shop, products: DataFrame) -> DataFrame:
+    """Catalogue rows of some of the products; the order lines of others are left out first."""
+    return catalog(products, lines_of(shop, products), shop.orders)
+
+
+def lines_of(shop: Shop, products: DataFrame) -> DataFrame:
+    return shop.orderlines.join(products.select("productid"), "productid", "left_semi")
+
+
 def in_category(products: DataFrame, categories: DataFrame, category: str | None) -> DataFrame:
     """Products whose category id belongs to any categories row named ``category`` exactly."""
     ids = categories.filter(F.col("category_name") == F.lit(category)).select("categoryid")
@@ -41,21 +50,16 @@ def products_by_spec(
 ) -> DataFrame:
     """Category products priced at most ``max_price`` with exactly that screen and memory."""
     size = F.lit(str(display_size)).cast("decimal(4,2)")
-    return (
-        in_category(shop_catalog(shop), shop.categories, category)
-        .filter(
-            (F.col("product_price") <= F.lit(max_price))
-            & (F.col("display_size") == size)
-            & (F.col("memory") == F.lit(memory))
-        )
-        .select(*CARD)
+    fitting = in_category(shop.products, shop.categories, category).filter(
+        (F.col("display_size") == size) & (F.col("memory") == F.lit(memory))
     )
+    return catalog_of(shop, fitting).filter(F.col("product_price") <= F.lit(max_price)).select(*CARD)
 
 
 def category_sales_ranking(shop: Shop, category: str | None) -> DataFrame:
     """All products of a category, most units sold first."""
     return (
-        in_category(shop_catalog(shop), shop.categories, category)
+        catalog_of(shop, in_category(shop.products, shop.categories, category))
         .select(*CARD)
         .orderBy(F.desc("total_sale"), F.asc("productid"))
     )
@@ -69,7 +73,7 @@ def best_sellers(shop: Shop, category: str | None) -> DataFrame:
 def product_reviews(shop: Shop, product_name: str) -> DataFrame:
     """Verified reviews of every product with exactly this name, with reviewer name and star text."""
     named = shop.products.filter(F.col("product_name") == F.lit(product_name)).select("productid")
-    reviews = verified_feedback(shop.feedback, shop.orders, shop.orderlines).join(named, "productid", "left_semi")
+    reviews = verified_feedback(shop.feedback.join(named, "productid", "left_semi"), shop.orders, lines_of(shop, named))
     # Every distinct customer row counts: one customer may be listed with two addresses.
     people = shop.customers.distinct().select("customerid", "first_name", "last_name")
     return reviews.join(people, "customerid").select(
@@ -92,7 +96,7 @@ def list_categories(shop: Shop) -> DataFrame:
 
 def cheapest_by_manufacturer(shop: Shop, manufacturer: str) -> DataFrame:
     """A manufacturer's lowest-priced products (exact name), keeping every tie."""
-    made = shop_catalog(shop).filter(F.col("manufacturer") == F.lit(manufacturer))
+    made = catalog_of(shop, shop.products.filter(F.col("manufacturer") == F.lit(manufacturer)))
     lowest = made.agg(F.min("product_price").alias("product_price"))
     return made.join(F.broadcast(lowest), "product_price", "left_semi").select(*BRIEF)
 
@@ -100,7 +104,7 @@ def cheapest_by_manufacturer(shop: Shop, manufacturer: str) -> DataFrame:
 def category_by_price(shop: Shop, category: str) -> DataFrame:
     """A category's products, cheapest first."""
     return (
-        in_category(shop_catalog(shop), shop.categories, category)
+        catalog_of(shop, in_category(shop.products, shop.categories, category))
         .select(*CARD)
         .orderBy(F.asc_nulls_last("product_price"), F.asc("productid"))
     )
@@ -109,18 +113,15 @@ def category_by_price(shop: Shop, category: str) -> DataFrame:
 def products_by_name_and_size(shop: Shop, keyword: str, min_size: str | float) -> DataFrame:
     """Products whose name contains ``keyword`` in any case and whose screen is strictly larger."""
     size = F.lit(str(min_size)).cast("decimal(4,2)")
-    return (
-        shop_catalog(shop)
-        .filter(F.lower(F.col("product_name")).contains(F.lower(F.lit(keyword))) & (F.col("display_size") > size))
-        .select(*BRIEF)
-    )
+    named = F.lower(F.col("product_name")).contains(F.lower(F.lit(keyword)))
+    return catalog_of(shop, shop.products.filter(named & (F.col("display_size") > size))).select(*BRIEF)
 
 
 def category_sales_with_stock(shop: Shop, category: str, descending: bool = False) -> DataFrame:
     """A category's products with stock, fewest units sold first (``descending=True`` for most first)."""
     order = F.desc("total_sale") if descending else F.asc("total_sale")
     return (
-        in_category(shop_catalog(shop), shop.categories, category)
+        catalog_of(shop, in_category(shop.products, shop.categories, category))
         .select(*CARD, "stock")
         .orderBy(order, F.asc("productid"))
     )

@@ -8,7 +8,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from shopspark.operators import changes, reports
+from shopspark.operators import changes, history, reports
 from shopspark.plans import publishing, replay
 from shopspark.sources import store
 from shopspark.sources.tables import load_shop
@@ -73,3 +73,33 @@ def test_a_second_credit_replay_changes_nothing(spark, sf0001, tmp_path):
     run = lambda: replay.daily_delivery_credit_replay(spark, sf0001, state_root=str(tmp_path))
     columns = ["day", "credits", "credited", "cumulative"]
     assert rows_of_spark(run(), columns) == rows_of_spark(run(), columns)
+
+
+def test_prices_in_force_when_a_line_changed(spark):
+    """Equal times, ties by seq, deletes, earlier hours, and products without changes."""
+    image = "productid long, discount int, original_price long"
+    row_image = "struct<productid:long,discount:int,original_price:long>"
+    changes = spark.createDataFrame(
+        [
+            (1, 10, "2025-01-01 10:00:00", "U", None, (1, 0, 500)),
+            (2, 11, "2025-01-01 10:30:00", "U", None, (1, 0, 700)),
+            (3, 12, "2025-01-01 10:30:00", "U", None, (1, 0, 800)),
+            (3, 12, "2025-01-01 10:30:00", "U", None, (1, 0, 800)),
+            (4, 13, "2025-01-03 09:00:00", "D", (1, 0, 800), None),
+        ],
+        f"change_id long, seq long, ts string, op string, old {row_image}, new {row_image}",
+    ).withColumn("ts", F.col("ts").cast("timestamp"))
+    products = spark.createDataFrame([(1, 0, 300), (2, 0, 900)], image)
+    expected = {
+        (1, "2025-01-01 09:59:59"): 300,
+        (1, "2025-01-01 10:00:00"): 500,
+        (1, "2025-01-01 10:30:00"): 800,
+        (1, "2025-01-02 23:00:00"): 800,
+        (1, "2025-01-03 09:00:00"): None,
+        (1, "2025-01-04 00:00:00"): None,
+        (2, "2025-01-04 00:00:00"): 900,
+    }
+    images = spark.createDataFrame([(p, t) for p, t in expected for _ in range(2)], "productid long, at string")
+    rows = history.prices_as_of(images.withColumn("ts", F.col("at").cast("timestamp")), changes, products).collect()
+    assert len(rows) == 2 * len(expected)
+    assert {(r["productid"], r["at"]): r["product_price"] for r in rows} == expected
