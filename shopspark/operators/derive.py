@@ -38,8 +38,10 @@ def positive_lines(orderlines: DataFrame) -> DataFrame:
 
 
 def valid_lines(orderlines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Distinct lines with positive quantity whose order exists."""
-    return positive_lines(orderlines).join(orders.select("orderid"), "orderid", "left_semi")
+    """Distinct lines with positive quantity whose order exists.
+
+    The order check comes first: its partitioning by order serves ``distinct`` too."""
+    return positive_lines(orderlines.join(orders.select("orderid"), "orderid", "left_semi"))
 
 
 def product_prices(products: DataFrame) -> DataFrame:

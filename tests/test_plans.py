@@ -9,7 +9,9 @@ import re
 
 import pytest
 
+from shopspark.operators import derive
 from shopspark.plans import changes, derived, quality, reports, summaries
+from shopspark.sources.tables import load_shop
 from tests.conftest import data_dir
 
 READ_ONLY = [
@@ -71,3 +73,40 @@ def test_report_prunes_columns_and_pushes_filters(spark):
 def test_period_report_filters_orders_at_the_scan(spark):
     order_scans = scans(reports.largest_order_within_period(spark, data_dir("sf0.001")), "shop_orders")
     assert order_scans and all("GreaterThanOrEqual(order_date," in b for b in order_scans)
+
+
+@pytest.fixture
+def no_broadcast(spark):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    yield
+    spark.conf.set(key, before)
+
+
+def test_order_check_and_distinct_share_a_shuffle(spark, no_broadcast):
+    shop = load_shop(spark, data_dir("sf0.001"))
+    plan = physical(derive.valid_lines(shop.orderlines, shop.orders))
+    assert plan.count("Exchange hashpartitioning") == 2  # one for each table
+
+
+def test_reports_leave_out_lines_of_other_products_before_distinct(spark, no_broadcast):
+    plan = physical(reports.category_sales_ranking(spark, data_dir("sf0.001")))
+    # Plans print from the result down to the scans.
+    lines = plan[: plan.index("orderlines.parquet")]
+    assert lines.rindex("LeftSemi") > lines.rindex("HashAggregate")
+
+
+@pytest.mark.parametrize(
+    ("job", "key"),
+    [
+        (reports.category_sales_ranking, lambda r: (-r["total_sale"], r["productid"])),
+        (reports.best_sellers, lambda r: (-r["total_sale"], r["productid"])),
+        (reports.category_sales_with_stock, lambda r: (r["total_sale"], r["productid"])),
+        (reports.category_by_price, lambda r: (r["product_price"] is None, r["product_price"], r["productid"])),
+    ],
+)
+def test_reports_come_in_their_order(spark, job, key):
+    rows = job(spark, data_dir("sf0.001")).collect()
+    assert len(rows) > 1
+    assert rows == sorted(rows, key=key)
