@@ -42,6 +42,11 @@ def month_start(c: str | Column = "order_date") -> Column:
     return F.trunc(as_col(c), "month")
 
 
+def utc_day(c: str | Column) -> Column:
+    """Calendar day of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(as_col(c)) / 86400).cast("int"))
+
+
 def like_key(key: str | Column) -> Column:
     """Normalise a search key to a Spark ``LIKE`` pattern body.
 
@@ -59,12 +64,3 @@ def contains_pattern(name: str | Column, key: str | Column) -> Column:
     """Case-insensitive ``name ILIKE '%' || key || '%'``; a NULL key matches nothing."""
     pattern = F.concat(F.lit("%"), like_key(key), F.lit("%"))
     return F.ilike(as_col(name), pattern)
-
-
-def struct_max_key(*cols: str | Column) -> Column:
-    """A struct ordering rows by the given columns, for ``max``-by-key aggregation.
-
-    ``max(struct(seq, change_id, ...))`` picks the latest record per key with a
-    partial (map-side) aggregate, so a hot key never lands whole in one task.
-    """
-    return F.struct(*[as_col(c) for c in cols])

@@ -219,15 +219,6 @@ def quarantine_split(shop: Shop) -> DataFrame:
     return listed.join(counts, ["table_name", "row_key"]).select("table_name", "row_key", "rules", "n_rows")
 
 
-def split_table(shop: Shop, table: str, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(kept rows, quarantined rows with their ``rules``) of one table."""
-    df = shop.table(table).withColumn("row_key", row_key(table))
-    keys = listed.filter(F.col("table_name") == table).select("row_key", "rules")
-    kept = df.join(keys, "row_key", "left_anti").drop("row_key")
-    quarantined = df.join(keys, "row_key").drop("row_key")
-    return kept, quarantined
-
-
 def constraint_gate(shop: Shop) -> DataFrame:
     """``table_name, passed, violations`` for the seven tables: a table with
     any violation is refused as a whole."""
@@ -273,13 +264,3 @@ def feed_issues(feed: DataFrame, name: str) -> DataFrame:
 def change_feed_validation(feeds: dict[str, DataFrame]) -> DataFrame:
     """Replayed and malformed records across change feeds."""
     return _union(feed_issues(df, name) for name, df in feeds.items())
-
-
-def well_formed(feed: DataFrame) -> DataFrame:
-    """Change records whose op and images agree (the ones safe to apply)."""
-    op, old, new = F.col("op"), F.col("old"), F.col("new")
-    return feed.filter(
-        ((op == "I") & new.isNotNull() & old.isNull())
-        | ((op == "U") & old.isNotNull() & new.isNotNull())
-        | ((op == "D") & old.isNotNull() & new.isNull())
-    )

@@ -111,6 +111,16 @@ CREDENTIAL_REQUESTS = _struct(
     ("requested_at", TimestampType()),
 )
 
+# Order lines with the day they were ordered and the day they were delivered.
+DATED_LINES = _struct(
+    ("line_id", LongType()),
+    ("orderid", LongType()),
+    ("productid", LongType()),
+    ("quantity", ShortType()),
+    ("order_date", DateType()),
+    ("delivery_date", DateType()),
+)
+
 # Shop table name -> schema.  Orders are stored as ``shop_orders``.
 TABLES: dict[str, StructType] = {
     "categories": CATEGORIES,
@@ -129,7 +139,7 @@ FEEDS: dict[str, StructType] = {
     "cart_changes": change_schema(CARTLINES),
 }
 
-OTHER: dict[str, StructType] = {"credential_requests": CREDENTIAL_REQUESTS}
+OTHER: dict[str, StructType] = {"credential_requests": CREDENTIAL_REQUESTS, "dated_lines": DATED_LINES}
 
 # Primary key of each table, in key order.
 KEYS: dict[str, tuple[str, ...]] = {

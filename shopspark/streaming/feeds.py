@@ -25,6 +25,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from shopspark import schema
 from shopspark.functions.expressions import sale_price
@@ -105,15 +106,26 @@ def pinned(df: DataFrame, root: str) -> DataFrame:
     return store.read_published(spark, root, "base", "base")
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _finish(writer: DataStreamWriter, spark: SparkSession, checkpoint: str) -> None:
+    """Run a stream over all that has arrived.
+
+    Its state is kept by RocksDB, on disk: the ids of all changes ever seen
+    would not fit in the executors' memory."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query.awaitTermination()
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
 def _run(frame: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None], mode: str = "update") -> None:
-    query = (
-        frame.writeStream.outputMode(mode)
-        .foreachBatch(sink)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    _finish(frame.writeStream.outputMode(mode).foreachBatch(sink), frame.sparkSession, checkpoint)
 
 
 # --------------------------------------------------------------------------
@@ -336,27 +348,11 @@ def stream_product_prices(feed: DataFrame, sink_path: str, checkpoint: str) -> D
             sale_price("new.original_price", "new.discount").alias("product_price"),
         )
     )
-    query = (
-        prices.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", sink_path)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    writer = prices.writeStream.outputMode("append").format("parquet").option("path", sink_path)
+    _finish(writer, feed.sparkSession, checkpoint)
     return feed.sparkSession.read.parquet(sink_path)
 
 
-def current_prices(history: DataFrame) -> DataFrame:
-    """The current price per product: its history row with the highest ``(seq, change_id)``."""
-    return (
-        history.groupBy("productid")
-        .agg(F.max(F.struct("seq", "change_id", "product_price")).alias("_w"))
-        .select("productid", F.col("_w.product_price").alias("product_price"))
-    )
-
-
 def stream_verified_feedback(
     feed: DataFrame, orders: DataFrame, orderlines: DataFrame, sink_root: str, checkpoint: str
 ) -> DataFrame:
@@ -365,7 +361,10 @@ def stream_verified_feedback(
     micro-batch published once under its batch id."""
     cols = [f.name for f in schema.FEEDBACK.fields]
     bought = pinned(derive.purchases(orders, orderlines), f"{sink_root}-purchases")
-    judged = feed.select(*cols).dropDuplicates(cols).join(bought, ["customerid", "productid"], "left")
+    # The state keeps a digest of every review seen, not its text.
+    digest = F.sha2(F.to_json(F.struct(*cols)), 256)
+    once = feed.select(*cols, digest.alias("_digest")).dropDuplicates(["_digest"]).drop("_digest")
+    judged = once.join(bought, ["customerid", "productid"], "left")
     spark = feed.sparkSession
 
     def publish(batch: DataFrame, batch_id: int) -> None:

@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 TABLE_NAMES = (
     "categories customers products shop_orders orderlines cartlines feedback "
-    "line_changes order_changes product_changes cart_changes credential_requests"
+    "line_changes order_changes product_changes cart_changes credential_requests dated_lines"
 ).split()
 
 
