@@ -9,7 +9,7 @@ import re
 
 import pytest
 
-from shopspark.operators import derive
+from shopspark.operators import derive, lookups
 from shopspark.plans import changes, derived, quality, reports, summaries
 from shopspark.sources.tables import load_shop
 from tests.conftest import data_dir
@@ -110,3 +110,15 @@ def test_reports_come_in_their_order(spark, job, key):
     rows = job(spark, data_dir("sf0.001")).collect()
     assert len(rows) > 1
     assert rows == sorted(rows, key=key)
+
+
+def test_purchase_history_is_newest_first(spark):
+    shop = load_shop(spark, data_dir("odd"))
+    user = shop.customers.filter("customerid = 1").first()["username"]
+    keys = [(r["order_date"], r["orderid"]) for r in lookups.purchase_history(shop, user).collect()]
+    assert len(keys) > 1 and keys == sorted(keys, reverse=True)
+
+
+def test_most_oversold_products_come_first(spark):
+    keys = [(r["stock"], r["productid"]) for r in summaries.oversold_products(spark, data_dir("sf0.01")).collect()]
+    assert len(keys) > 1 and keys == sorted(keys)
