@@ -9,8 +9,9 @@ separates held-out URLs of both kinds best.
 
 A character is predicted from up to three before it.  Each order is smoothed
 with the next shorter one, and contexts that were hardly seen are shortened.
-The log ratios of all character sequences fill a table of ``SLOTS`` entries, so
-the model has one size for any corpus and scoring needs no shuffle.
+The model is a table with the log ratio of every character sequence in the
+corpus, so it grows with what there is to learn.
+Scoring joins the sequences of each distinct URL to that table and sums them up.
 
 Defined results: a null url, or one without ``://``, has an empty host and path
 and scores 0; without URLs of both kinds to learn from, everything scores 0,
@@ -38,10 +39,11 @@ RULES = (
     ("com/de/", False),
 )
 ORDERS = 4
-SLOTS = 65_536
 LEAST_SEEN = 3
 SMOOTHING = 5.0
 _BIN = 0.02
+# Log ratios are stored as whole multiples of this, so their sum is the same in any order.
+_UNIT = 1e-9
 
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
@@ -65,78 +67,62 @@ def match_rule(host: Column, path: Column, rules: Sequence[tuple[str, bool]] = R
     return F.coalesce(*fitting, F.lit(None).cast("string"))
 
 
-def _last(characters: Column, at: Column, order: int) -> Column:
-    """The ``order`` characters that end at a position; null before there are as many."""
-    return F.when(at >= order, F.concat_ws("", F.slice(characters, at - (order - 1), F.lit(order))))
-
-
-def _characters() -> Column:
-    return F.split(F.concat("verdict.host", "verdict.path"), "")
+def _grams(urls: DataFrame) -> DataFrame:
+    """One row per character of ``text``: ``gram`` is the character after up to
+    ``ORDERS - 1`` before it."""
+    characters = F.col("characters")
+    grams = F.transform(
+        F.sequence(F.lit(1), F.size(characters)),
+        lambda at: F.concat_ws("", F.slice(characters, F.greatest(at - (ORDERS - 1), F.lit(1)), F.least(at, F.lit(ORDERS)))),
+    )
+    split = urls.filter("text != ''").withColumn("characters", F.split("text", ""))
+    return split.select(*urls.columns, F.explode(grams).alias("gram"))
 
 
-def learn_ratios(labelled: DataFrame) -> DataFrame:
-    """One row with the arrays ``grams`` (hashes) and ``ratios`` of the model,
-    from the columns ``characters`` and ``allowed``."""
-    grams = F.flatten(
-        F.transform(
-            F.sequence(F.lit(1), F.size("characters")),
-            lambda at: F.array(*[_last(F.col("characters"), at, k) for k in range(1, ORDERS + 1)]),
-        )
-    )
-    counts = tables.save(
-        labelled.filter(F.size("characters") > 0)
-        .select("allowed", F.explode(grams).alias("gram"))
-        .filter("gram IS NOT NULL")
-        .groupBy("gram")
-        .agg(F.count_if("allowed").alias("good"), F.count_if(~F.col("allowed")).alias("bad")),
-        "url_grams",
-    )
+def learn_ratios(counts: DataFrame) -> DataFrame:
+    """The ``ratio`` of every ``gram``, in units of ``_UNIT``, from how often each
+    stands in allowed (``good``) and blocked (``bad``) URLs; both may be 0."""
     shorter, levels = None, []
     for order in range(1, ORDERS + 1):
-        level = counts.filter(F.char_length("gram") == order)
+        # A shorter gram is the end of longer ones.  No context has more rows than there are characters.
+        level = counts.filter(F.char_length("gram") >= order).groupBy(F.substring("gram", -order, order).alias("gram"))
+        level = level.agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
         context = Window.partitionBy(F.substring("gram", 1, order - 1))
         if shorter is None:
-            level = level.withColumn("p_good", F.lit(1 / 256)).withColumn("p_bad", F.lit(1 / 256))
+            level = level.withColumns({"p_good": F.lit(1 / 256), "p_bad": F.lit(1 / 256), "ratio": F.lit(0).cast("long")})
         else:
             level = level.withColumn("rest", F.substring("gram", 2, order)).join(shorter, "rest")
         smoothed = [
             ((F.col(n) + SMOOTHING * F.col(f"p_{n}")) / (F.sum(n).over(context) + SMOOTHING)).alias(f"p_{n}") for n in ("good", "bad")
         ]
-        level = level.select("gram", (F.col("good") + F.col("bad")).alias("seen"), *smoothed)
+        level = level.select("gram", (F.col("good") + F.col("bad")).alias("seen"), "ratio", *smoothed)
+        own = F.round(F.log(F.col("p_good") / F.col("p_bad")) / _UNIT).cast("long")
+        # A gram that was hardly seen keeps the ratio of the next shorter one.
+        level = level.select("gram", "p_good", "p_bad", F.when(F.col("seen") >= LEAST_SEEN, own).otherwise(F.col("ratio")).alias("ratio"))
         levels.append(level)
-        shorter = level.select(F.col("gram").alias("rest"), "p_good", "p_bad")
-    known = reduce(DataFrame.union, levels).filter(F.col("seen") >= LEAST_SEEN)
-    code = F.xxhash64("gram")
-    best = known.groupBy(F.pmod(code, F.lit(SLOTS)).alias("slot")).agg(
-        F.max(F.struct("seen", code.alias("gram"), F.log(F.col("p_good") / F.col("p_bad")).alias("ratio"))).alias("best")
-    )
-    slots = labelled.sparkSession.range(SLOTS).withColumnRenamed("id", "slot").join(best, "slot", "left")
-    table = F.array_sort(F.collect_list(F.struct("slot", "best.gram", "best.ratio")))
-    return tables.save(
-        slots.agg(table.alias("t")).select(F.col("t.gram").alias("grams"), F.col("t.ratio").alias("ratios")), "url_model"
-    )
-
+        shorter = level.withColumnRenamed("gram", "rest")
+    return reduce(DataFrame.union, levels).select("gram", "ratio")
 
-def _score() -> Column:
-    """Mean log ratio per character, each from the longest context that was seen."""
 
-    def ratio(gram: Column) -> Column:
-        slot = F.pmod(F.xxhash64(gram), F.lit(SLOTS)).cast("int")
-        return F.when(F.get(F.col("grams"), slot) == F.xxhash64(gram), F.get(F.col("ratios"), slot))
-
-    characters = F.col("characters")
-    total = F.aggregate(
-        F.sequence(F.lit(1), F.greatest(F.size(characters), F.lit(1))),
-        F.lit(0.0),
-        lambda sum_, at: sum_ + F.coalesce(*[ratio(_last(characters, at, k)) for k in range(ORDERS, 0, -1)], F.lit(0.0)),
-    )
-    return total / F.greatest(F.size(characters), F.lit(1))
+def score_texts(texts: DataFrame) -> DataFrame:
+    """The columns ``text``, ``n``, ``allowed``, ``held_out`` and ``score``, the mean
+    log ratio per character.  ``texts`` has distinct texts, how often each occurs
+    and whether a rule allows it (null: no rule)."""
+    held_out = F.pmod(F.xxhash64("text"), F.lit(5)) == 0
+    texts = tables.save(texts.select(F.monotonically_increasing_id().alias("id"), "text", "n", "allowed", held_out.alias("held_out")), "url_texts")
+    learned = lambda kind: F.sum(F.when(kind & ~F.col("held_out"), F.col("n")).otherwise(0))
+    counts = _grams(texts).groupBy("gram").agg(learned(F.col("allowed")).alias("good"), learned(~F.col("allowed")).alias("bad"))
+    ratios = tables.save(learn_ratios(tables.save(counts, "url_grams")), "url_model")
+    sums = _grams(texts.select("id", "text")).select("id", "gram").join(ratios, "gram").groupBy("id").agg((F.avg("ratio") * _UNIT).alias("score"))
+    score = F.coalesce("score", F.lit(0.0)).alias("score")
+    return tables.save(texts.join(sums, "id", "left").select("text", "n", "allowed", "held_out", score), "url_scores")
 
 
 def best_cut(scored: DataFrame) -> float:
-    """The score that best separates allowed from blocked URLs; 0 without both."""
+    """The score that best separates allowed from blocked URLs, each counted ``n``
+    times; 0 without both."""
     bins = scored.groupBy(F.floor(F.col("score") / _BIN).alias("bin")).agg(
-        F.count_if("allowed").alias("good"), F.count_if(~F.col("allowed")).alias("bad")
+        *[F.sum(F.when(kind, F.col("n")).otherwise(0)).alias(n) for n, kind in (("good", F.col("allowed")), ("bad", ~F.col("allowed")))]
     )
     below, everything = Window.orderBy("bin"), Window.partitionBy()
     part = lambda n: (F.sum(n).over(below) - F.col(n)) / F.nullif(F.sum(n).over(everything), F.lit(0))
@@ -152,15 +138,17 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, bool]] = RULES) -> D
     """Add the struct ``verdict``: host, path, rule, verdict and score."""
     judged = pages.withColumn("verdict", _split(F.col("url")))
     judged = judged.withColumn("verdict", F.col("verdict").withField("rule", match_rule(F.col("verdict.host"), F.col("verdict.path"), rules)))
-    allowing = F.coalesce(F.col("verdict.rule").isin([r for r, allows in rules if allows]), F.lit(False))
-    labelled = judged.filter("verdict.rule IS NOT NULL").select("url", _characters().alias("characters"), allowing.alias("allowed"))
-    held_out = F.pmod(F.xxhash64("url"), F.lit(5)) == 0
-    model = F.broadcast(learn_ratios(labelled.filter(~held_out)))  # one row of SLOTS entries
-    cut = best_cut(labelled.filter(held_out).join(model).select("allowed", _score().alias("score")))
-    scored = judged.withColumn("characters", _characters()).join(model).withColumn("score", _score())
-    verdict = F.when(F.col("verdict.rule").isNotNull(), allowing).otherwise(F.col("score") >= cut)
+    judged = judged.withColumn("verdict", F.col("verdict").withField("text", F.concat("verdict.host", "verdict.path")))
+    allowing = F.when(F.col("verdict.rule").isNotNull(), F.col("verdict.rule").isin([r for r, allows in rules if allows]))
+    # The text decides the rule, so this makes one row per text.
+    texts = judged.groupBy(F.col("verdict.text").alias("text"), allowing.alias("allowed")).agg(F.count("*").alias("n"))
+    scores = score_texts(texts)
+    cut = best_cut(scores.filter("held_out AND allowed IS NOT NULL"))
+    scored = judged.join(scores.select(F.struct("text", "score").alias("scored_text")), F.col("verdict.text") == F.col("scored_text.text"), "left")
+    score = F.col("scored_text.score")
+    verdict = F.when(F.coalesce(allowing, score >= cut), "allow").otherwise("block")
     return scored.withColumn(
-        "verdict", F.col("verdict").withField("verdict", F.when(verdict, "allow").otherwise("block")).withField("score", F.col("score"))
+        "verdict", F.col("verdict").dropFields("text").withField("verdict", verdict).withField("score", score)
     ).select(*[F.col(f"`{c}`") for c in pages.columns if c != "verdict"], "verdict")
 
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
 import os
 import random
 from collections import Counter
@@ -209,6 +210,37 @@ def test_url_rules_and_model(spark):
     assert url_filter.judge_urls(urls.limit(0)).count() == 0
 
 
+def plain_url_scores(learned: list[tuple[str, bool]], texts: list[str]) -> list[float]:
+    """The scores of a model that keeps every sequence of characters in a dictionary."""
+    seen, totals = {True: Counter(), False: Counter()}, {True: Counter(), False: Counter()}
+    for text, allowed in learned:
+        grams = [text[at - k : at] for k in range(1, 5) for at in range(k, len(text) + 1)]
+        seen[allowed].update(grams)
+        totals[allowed].update(g[:-1] for g in grams)
+
+    def chance(kind, gram):
+        return (seen[kind][gram] + 5 * chance(kind, gram[1:])) / (totals[kind][gram[:-1]] + 5) if gram else 1 / 256
+
+    def ratio(gram):
+        if not gram:
+            return 0.0
+        often = seen[True][gram] + seen[False][gram] >= 3
+        return math.log(chance(True, gram) / chance(False, gram)) if often else ratio(gram[1:])
+
+    return [sum(ratio(t[max(0, at - 4) : at]) for at in range(1, len(t) + 1)) / len(t) for t in texts]
+
+
+def test_url_model_keeps_every_character_sequence(spark):
+    hosts = ["good.org/", "example.org/es/", "x.net/"]
+    urls = ["https://" + hosts[i % 3] + sentence(i, 12, "abcdefghijkl").replace(" ", "/") for i in range(900)]
+    df = spark.createDataFrame([(u,) for u in urls + urls[:90]], "url string")
+    text = F.substring("url", 9, 1000)
+    rows = url_filter.judge_urls(df).select("verdict.*", text.alias("text"), (F.pmod(F.xxhash64(text), F.lit(5)) == 0).alias("held_out")).collect()
+    learned = [(r["text"], r["rule"] == "org/") for r in rows if r["rule"] and not r["held_out"]]
+    assert len(rows) == 990
+    assert [r["score"] for r in rows] == pytest.approx(plain_url_scores(learned, [r["text"] for r in rows]), abs=1e-6)
+
+
 def test_archive_returns_every_record(spark, tmp_path):
     rows = [(3, "u3", "same"), (1, "u1", "same"), (1, "u1", "same"), (2, None, None), (4, "u4", ""), (None, "u5", "café")]
     page_archive.write_archive(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path / "a"))
