@@ -9,12 +9,13 @@ separates held-out URLs of both kinds best.
 
 A character is predicted from up to three before it.  Each order is smoothed
 with the next shorter one, and contexts that were hardly seen are shortened.
-The model is a table with the log ratio of every character sequence in the
-corpus, so it grows with what there is to learn.
+The model reads whole URLs, with query and fragment.  It is a table with the log
+ratio of every character sequence in the corpus, so it grows with what there is
+to learn.
 Scoring joins the sequences of each distinct URL to that table and sums them up.
 
-Defined results: a null url, or one without ``://``, has an empty host and path
-and scores 0; without URLs of both kinds to learn from, everything scores 0,
+Defined results: a null url, or one without ``://``, has an empty host and path;
+a null or empty url scores 0; without URLs of both kinds to learn from, everything scores 0,
 and a score of at least the cut allows; repeated rows are judged alike; an empty
 table gives an empty result.  All input columns are kept, and an input column
 named ``verdict`` is replaced.
@@ -57,6 +58,12 @@ def _split(url: Column) -> Column:
     return F.struct(_lower(part(1)).alias("host"), part(2).alias("path"))
 
 
+def _text(url: Column) -> Column:
+    """The whole url, with scheme and host in lower case; empty for null."""
+    start = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0)
+    return F.coalesce(F.concat(_lower(start), F.substring(url, F.char_length(start) + 1, F.char_length(url))), F.lit(""))
+
+
 def match_rule(host: Column, path: Column, rules: Sequence[tuple[str, bool]] = RULES) -> Column:
     """The longest rule that fits, or null."""
     fitting = []
@@ -138,7 +145,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, bool]] = RULES) -> D
     """Add the struct ``verdict``: host, path, rule, verdict and score."""
     judged = pages.withColumn("verdict", _split(F.col("url")))
     judged = judged.withColumn("verdict", F.col("verdict").withField("rule", match_rule(F.col("verdict.host"), F.col("verdict.path"), rules)))
-    judged = judged.withColumn("verdict", F.col("verdict").withField("text", F.concat("verdict.host", "verdict.path")))
+    judged = judged.withColumn("verdict", F.col("verdict").withField("text", _text(F.col("url"))))
     allowing = F.when(F.col("verdict.rule").isNotNull(), F.col("verdict.rule").isin([r for r, allows in rules if allows]))
     # The text decides the rule, so this makes one row per text.
     texts = judged.groupBy(F.col("verdict.text").alias("text"), allowing.alias("allowed")).agg(F.count("*").alias("n"))

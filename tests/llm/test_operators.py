@@ -234,11 +234,18 @@ def test_url_model_keeps_every_character_sequence(spark):
     hosts = ["good.org/", "example.org/es/", "x.net/"]
     urls = ["https://" + hosts[i % 3] + sentence(i, 12, "abcdefghijkl").replace(" ", "/") for i in range(900)]
     df = spark.createDataFrame([(u,) for u in urls + urls[:90]], "url string")
-    text = F.substring("url", 9, 1000)
-    rows = url_filter.judge_urls(df).select("verdict.*", text.alias("text"), (F.pmod(F.xxhash64(text), F.lit(5)) == 0).alias("held_out")).collect()
-    learned = [(r["text"], r["rule"] == "org/") for r in rows if r["rule"] and not r["held_out"]]
+    rows = url_filter.judge_urls(df).select("verdict.*", "url", (F.pmod(F.xxhash64("url"), F.lit(5)) == 0).alias("held_out")).collect()
+    learned = [(r["url"], r["rule"] == "org/") for r in rows if r["rule"] and not r["held_out"]]
     assert len(rows) == 990
-    assert [r["score"] for r in rows] == pytest.approx(plain_url_scores(learned, [r["text"] for r in rows]), abs=1e-6)
+    assert [r["score"] for r in rows] == pytest.approx(plain_url_scores(learned, [r["url"] for r in rows]), abs=1e-6)
+
+
+def test_url_model_reads_whole_urls(spark):
+    urls = [f"https://a{i}.org/go?to=news{i}" for i in range(80)] + [f"https://a{i}.example.org/es/go?to=casino{i}" for i in range(80)]
+    judged = {"http://x.net/go?to=casino": "block", "http://x.net/go?to=news": "allow", "casino": "block", "news": "allow"}
+    df = spark.createDataFrame([(u,) for u in urls + list(judged)], "url string")
+    got = {r["url"]: r["verdict"]["verdict"] for r in url_filter.judge_urls(df).collect()}
+    assert {u: got[u] for u in judged} == judged
 
 
 def test_archive_returns_every_record(spark, tmp_path):
