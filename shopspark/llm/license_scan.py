@@ -33,6 +33,10 @@ from shopspark.llm import tables
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
 _GRANT = "{licensed|released|distributed|available|published} under [the terms of] [the]"
+# The file headers of the GNU licences, and the opening that their texts share.
+_GNU = "redistribute {3} and or modify {3} under the terms of [the]"
+_FSF = "[as published by the free software foundation] [either]"
+_COPIES = "{30} everyone is permitted to copy and distribute verbatim copies of this license document"
 _CC = _GRANT + " {cc|commons} [attribution]"
 TEMPLATES = (
     ("mit", f"{_GRANT} mit license"),
@@ -47,6 +51,21 @@ TEMPLATES = (
     ("cc-by-nc", f"{_GRANT} [a] creative commons attribution {{non|noncommercial}} [commercial] [{{1|2|3|4}}] [0] [international] license"),
     ("cc-by-sa", f"{_GRANT} [a] creative commons attribution sharealike [{{1|2|3|4}}] [0] [international] license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software {8} to deal in the software without restriction"),
+    ("gpl-2", f"{_GNU} gnu general public license {_FSF} version 2"),
+    ("gpl-2", f"{_GNU} version 2 [or later] of the gnu general public license"),
+    ("gpl-2", f"gnu general public license version 2 june 1991 {_COPIES}"),
+    ("gpl-3", f"{_GNU} gnu general public license {_FSF} version 3"),
+    ("gpl-3", f"{_GNU} version 3 [or later] of the gnu general public license"),
+    ("gpl-3", f"gnu general public license version 3 29 june 2007 {_COPIES}"),
+    ("lgpl", f"{_GNU} [version {{2|3}} [1] [or later] of the] gnu {{lesser|library}} general public license"),
+    ("lgpl", f"gnu {{lesser|library}} general public license version {{2|3}} [1] {_COPIES}"),
+    ("mpl-1", "subject to the mozilla public license version 1 {0|1}"),
+    ("mpl-2", "subject to the terms of the mozilla public license [version] [v] 2 [0]"),
+    ("mpl-2", "mozilla public license version 2 0 1 definitions"),
+    ("bsd", "redistribution and use in source and binary forms [with or without modification] are permitted {10} provided that the following conditions are met"),
+    ("bsd", "use of this source code is governed by a bsd [style] license"),
+    ("apache-2", "licenses this file to you under the apache license version 2 [0]"),
+    ("apache-2", "apache license version 2 0 january 2004 [http www apache org licenses] terms and conditions for use reproduction and distribution"),
     ("all-rights-reserved", "all rights reserved"),
 )
 

@@ -273,6 +273,39 @@ def test_licence_templates():
     assert scan(None) == (0, 0, None, None, "", "", 0.0)
 
 
+GNU_HEADER = """
+ * This {0} is free software{1} you can redistribute it and/or modify
+ * it under the terms of the GNU {2}General Public License as published by
+ * the Free Software Foundation{3} either version {4} of the License, or
+ * (at your option) any later version."""
+GNU_TEXT = """GNU {0}GENERAL PUBLIC LICENSE
+    Version {1}
+
+ Copyright (C) {2} Free Software Foundation, Inc.{3}
+ Everyone is permitted to copy and distribute verbatim copies
+ of this license document, but changing it is not allowed."""
+
+
+@pytest.mark.parametrize("label, text", [
+    ("gpl-3", GNU_HEADER.format("program", ":", "", ",", "3")),
+    ("gpl-2", GNU_HEADER.format("program", ";", "", ";", "2")),
+    ("lgpl", GNU_HEADER.format("library", ";", "Lesser ", ";", "2.1")),
+    ("gpl-3", GNU_TEXT.format("", "3, 29 June 2007", "2007", " <https://fsf.org/>")),
+    ("gpl-2", GNU_TEXT.format("", "2, June 1991", "1989, 1991", "\n 51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA")),
+    ("lgpl", GNU_TEXT.format("LESSER ", "2.1, February 1999", "1991, 1999", "\n 51 Franklin Street, Fifth Floor, Boston, MA  02110-1301  USA")),
+    ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public\n# License, v. 2.0. If a copy of the MPL was not distributed"),
+    ("mpl-2", "Mozilla Public License Version 2.0\n====\n\n1. Definitions\n----"),
+    ("mpl-1", "The contents of this file are subject to the Mozilla Public License\nVersion 1.1 (the \"License\"); you may not use this file"),
+    ("bsd", "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions\nare met:"),
+    ("bsd", "// Use of this source code is governed by a BSD-style\n// license that can be found in the LICENSE file."),
+    ("apache-2", "The ASF licenses this file to You under the Apache License, Version 2.0\n(the \"License\")"),
+    ("apache-2", "Apache License\nVersion 2.0, January 2004\nhttp://www.apache.org/licenses/\n\nTERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION"),
+])
+def test_standard_licence_wording(label, text):
+    assert set(license_scan.scan_text(text)[5].split(",")) == {label}
+    assert license_scan.scan_text(text)[6] == 1.0
+
+
 def test_pipeline_keeps_columns_and_packs(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     columns = spark.read.parquet(f"{folder}/documents.parquet").columns
