@@ -131,10 +131,16 @@ def learn(labelled: DataFrame, row_key: str | Column = "doc_id", seed: int = 7)
     for lang in sorted({r["lang"] for r in sample}):
         rows = np.stack([np.frombuffer(r["counts"], np.float32) for r in sample if r["lang"] == lang])
         vectors = _unit(np.log1p(rows) * idf)
+        vectors = vectors[vectors.any(axis=1)]  # texts without a gram are near to nothing
+        if not len(vectors):
+            continue
         centroids = _cluster(vectors, seed)
         cosines = vectors @ centroids.T
         nearest = cosines.argmax(axis=1)
-        usual = [np.quantile(cosines[nearest == k, k], 0.01) if (nearest == k).any() else 0.0 for k in range(len(centroids))]
+        # Of equal centroids only the first has members; the others say nothing about usual cosines.
+        members = np.unique(nearest)
+        centroids = centroids[members]
+        usual = [np.quantile(cosines[nearest == k, k], 0.01) for k in members]
         model.names += [lang] * len(centroids)
         model.centroids = np.vstack([model.centroids, centroids])
         model.least = np.r_[model.least, np.full(len(centroids), MARGIN * min(usual))]

@@ -81,6 +81,15 @@ def test_language_of_held_out_texts(spark, odd, none):
     assert language_id.filter_language(none).count() == 0
 
 
+def test_rare_labels_reject_unknown_languages(spark):
+    rows = [(i, sentence(i, 100), "big") for i in range(40)] + [(100 + i, sentence(7, 100, "stuvwxyz"), "rare") for i in range(2)]
+    rows += [(200, sentence(8, 100, "ijklmnop"), "blank"), (201, "12 34", "blank"), (202, "5", "digits")]
+    model = language_id.learn(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    got = model.predict([sentence(9, 300, "qrstuQRé"), sentence(9, 300, "nopqré"), rows[40][1], rows[42][1]])
+    assert got["lang_pred"].tolist() == ["rare", "blank", "rare", "blank"]
+    assert got["accepted"].tolist() == [False, False, True, True]
+
+
 def test_budget_is_filled_exactly_where_possible():
     for seed in range(20):
         r = random.Random(seed)
