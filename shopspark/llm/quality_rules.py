@@ -3,10 +3,10 @@
 A fixed cutoff ("at most 3% symbols") fits one language and one kind of site.
 Here every (language, source) group gets its own limits, read from mergeable
 KLL quantile sketches of the group's documents: a document fails when a figure
-lies outside ``quartile +- FENCE * spread`` of its group.  Groups with fewer
-than ``MIN_DOCS`` documents use the merged sketches of their language, and
-small languages those of the whole corpus.  Only the small table of limits is
-joined to the documents.
+lies outside ``quartile +- FENCE * spread`` of its group.  The quartiles of a
+group are blended with those of its language, and these with those of the whole
+corpus, by a weight that rises steadily with the number of documents.  Only the
+small table of limits is joined to the documents.
 
 Defined results: a null or empty text has no words and fails the base rule;
 null languages and sources form groups of their own; repeated rows are judged
@@ -26,7 +26,8 @@ from shopspark.llm import tables
 
 MIN_WORDS = 50
 MAX_REPEATED_SHARE = 0.5
-MIN_DOCS = 200
+# With this many documents, a group's own quartiles weigh half.
+HALF_DOCS = 200
 FENCE = 3.0
 
 # Figure -> (smallest spread assumed, whether low values fail too).  The
@@ -109,11 +110,24 @@ def _figure(name: str) -> Column:
     }[name]
 
 
-def _fences() -> Column:
-    """(low, high) of every figure, from the sketch columns."""
+def _quartiles() -> Column:
+    """(lower, upper) of every figure, from the sketch columns."""
+    quartile = lambda name, q: F.kll_sketch_get_quantile_double(name, F.lit(q))
+    return F.struct(*[F.struct(quartile(f, 0.25).alias("lower"), quartile(f, 0.75).alias("upper")).alias(f) for f in FIGURES])
+
+
+def _blend(own: str, wider: str, n: str) -> Column:
+    """Quartiles between ``own``, which come from ``n`` documents, and ``wider``."""
+    weight = F.col(n) / (F.col(n) + HALF_DOCS)
+    mean = lambda f, q: (weight * F.col(own)[f][q] + (1 - weight) * F.col(wider)[f][q]).alias(q)
+    return F.struct(*[F.struct(mean(f, "lower"), mean(f, "upper")).alias(f) for f in FIGURES])
+
+
+def _fences(quartiles: str) -> Column:
+    """(low, high) of every figure."""
     out = []
     for name, (least, both) in FIGURES.items():
-        lower, upper = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.25, 0.75))
+        lower, upper = F.col(quartiles)[name].lower, F.col(quartiles)[name].upper
         spread = FENCE * F.greatest(upper - lower, F.lit(least))
         low = lower - spread if both else F.lit(float("-inf"))
         out.append(F.struct(low.alias("low"), (upper + spread).alias("high")).alias(name))
@@ -130,22 +144,19 @@ def learn_limits(measured: DataFrame) -> DataFrame:
         "quality_sketches",
     )
     merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(f).alias(f) for f in FIGURES]]
-    corpus = sketches.agg(*merged).filter("n > 0").select(_fences().alias("corpus"))
+    corpus = sketches.agg(*merged).filter("n > 0").select(_quartiles().alias("corpus"))
     languages = (
-        sketches.groupBy("lang").agg(*merged).select(F.col("lang").alias("of_lang"), F.col("n").alias("n_lang"), _fences().alias("language"))
+        sketches.groupBy("lang")
+        .agg(*merged)
+        .select(F.col("lang").alias("of_lang"), F.col("n").alias("n_lang"), _quartiles().alias("own_lang"))
+        .join(F.broadcast(corpus))  # one row
+        .select("of_lang", _blend("own_lang", "corpus", "n_lang").alias("language"))
     )
     limits = (
-        sketches.select("lang", "source", "n", _fences().alias("group"))
+        sketches.select("lang", "source", "n", _quartiles().alias("own"))
         .join(languages, F.col("lang").eqNullSafe(F.col("of_lang")))
-        .join(F.broadcast(corpus))  # one row
-        .select(
-            F.col("lang").alias("limit_lang"),
-            F.col("source").alias("limit_source"),
-            F.when(F.col("n") >= MIN_DOCS, F.col("group"))
-            .when(F.col("n_lang") >= MIN_DOCS, F.col("language"))
-            .otherwise(F.col("corpus"))
-            .alias("limits"),
-        )
+        .select(F.col("lang").alias("limit_lang"), F.col("source").alias("limit_source"), _blend("own", "language", "n").alias("quartiles"))
+        .select("limit_lang", "limit_source", _fences("quartiles").alias("limits"))
     )
     return tables.save(limits, "quality_limits")
 

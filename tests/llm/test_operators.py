@@ -72,6 +72,17 @@ def test_quality_rejects_what_differs_from_its_group(spark, odd, none):
     assert quality_rules.filter_quality(none).count() == 0
 
 
+def test_quality_limits_move_steadily_with_the_group(spark):
+    noisy = [(0, sentence(i, 60).replace(" ", "&&& "), "en", "b", 0, None) for i in range(400)]
+
+    def limit(n):
+        docs = spark.createDataFrame(noisy + [(0, sentence(i, 60), "en", "a", 0, None) for i in range(n)], SCHEMA)
+        limits = quality_rules.learn_limits(quality_rules.measure(docs)).filter("limit_source = 'a'")
+        return limits.first()["limits"]["symbol_share"]["high"]
+
+    assert limit(199) == pytest.approx(limit(200), abs=0.05)
+
+
 def test_language_of_held_out_texts(spark, odd, none):
     rows = [(i, sentence(i, 40, a), lang, "a", 0, None) for lang, a in (("xx", "abcdef"), ("yy", "uvwxyz")) for i in range(60)]
     model = language_id.learn(spark.createDataFrame(rows, SCHEMA))
