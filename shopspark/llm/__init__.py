@@ -13,4 +13,7 @@ job that applies it to the tables of a folder:
 * ``token_files``     - compact token-id storage
 * ``page_archive``    - content-addressed web archive
 * ``license_scan``    - licence notices by template
+* ``byte_pairs``      - byte-pair encoding and decoding by an index of pairs
+* ``conversation_repair`` - cheapest repair of the order of turns
+* ``filter_audit``    - what filters remove, in every order of applying them
 """
