@@ -9,17 +9,16 @@ rejected.
 
 Document frequencies cover all labelled texts.  The centroids are fitted on a
 sample of about ``SAMPLE`` texts per language, chosen by a hash of the text's
-row, so driver memory is bounded by languages x sample x dimensions.
+row, each language in a task of its own; the driver holds only the centroids.
 
 Defined results: null texts and texts without a letter are ``und`` with score
 0 and are rejected; repeated rows get equal answers; an empty table gives an
-empty result, and with no labelled text everything is ``und``.  All input
-columns are kept, and an input column named ``language`` is replaced.
+empty result, and with no labelled text everything is ``und``.  The
+filter keeps all input columns, whatever their names.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -40,7 +39,6 @@ MARGIN = 0.5
 FULL_GRAMS = 400
 
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def gram_counts(text: str | None) -> np.ndarray:
@@ -71,7 +69,7 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None]) -> pd.DataFrame:
         out = pd.DataFrame({"lang_pred": [UNKNOWN] * len(texts), "score": 0.0, "accepted": False})
-        rows = [i for i, t in enumerate(texts) if t and _LETTER.search(t)]
+        rows = [i for i, t in enumerate(texts) if t and any(map(str.isalpha, t))]
         for start in range(0, len(rows) if self.names else 0, 256):
             part = rows[start : start + 256]
             counts = np.stack([gram_counts(texts[i]) for i in part])
@@ -126,25 +124,26 @@ def learn(labelled: DataFrame, row_key: str | Column = "doc_id", seed: int = 7)
     picked = F.lit(False)
     for lang, n in sizes.items():
         picked = picked | ((F.col("lang") == lang) & (draw < SAMPLE / n))
-    sample = labelled.filter(picked).select("lang", F.pandas_udf(_packed_counts, "binary")("text").alias("counts")).orderBy("lang", "counts").collect()
-    model = LanguageModel([], np.zeros((0, DIMENSIONS), np.float32), np.zeros(0), idf)
-    for lang in sorted({r["lang"] for r in sample}):
-        rows = np.stack([np.frombuffer(r["counts"], np.float32) for r in sample if r["lang"] == lang])
+
+    def fit(own: pd.DataFrame) -> pd.DataFrame:
+        """The centroids of one language."""
+        rows = np.stack([np.frombuffer(c, np.float32) for c in sorted(own["counts"])])
         vectors = _unit(np.log1p(rows) * idf)
         vectors = vectors[vectors.any(axis=1)]  # texts without a gram are near to nothing
         if not len(vectors):
-            continue
+            return pd.DataFrame(columns=["lang", "centroid", "least"])
         centroids = _cluster(vectors, seed)
         cosines = vectors @ centroids.T
         nearest = cosines.argmax(axis=1)
         # Of equal centroids only the first has members; the others say nothing about usual cosines.
         members = np.unique(nearest)
-        centroids = centroids[members]
         usual = [np.quantile(cosines[nearest == k, k], 0.01) for k in members]
-        model.names += [lang] * len(centroids)
-        model.centroids = np.vstack([model.centroids, centroids])
-        model.least = np.r_[model.least, np.full(len(centroids), MARGIN * min(usual))]
-    return model
+        return pd.DataFrame({"lang": own["lang"].iloc[0], "centroid": [centroids[k].astype(np.float32).tobytes() for k in members], "least": MARGIN * min(usual)})
+
+    sample = labelled.filter(picked).select("lang", F.pandas_udf(_packed_counts, "binary")("text").alias("counts"))
+    fitted = sample.groupBy("lang").applyInPandas(fit, "lang string, centroid binary, least double").orderBy("lang", "centroid").collect()
+    centroids = np.frombuffer(b"".join(r["centroid"] for r in fitted), np.float32).reshape(-1, DIMENSIONS)
+    return LanguageModel([r["lang"] for r in fitted], centroids, np.array([r["least"] for r in fitted]), idf)
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -165,7 +164,7 @@ def held_out(doc_id: str = "doc_id") -> Column:
 def filter_language(docs: DataFrame) -> DataFrame:
     """The documents near a known language, with the columns they came with."""
     model = learn(docs.filter(~held_out()))
-    return identify(docs, model).filter("language.accepted").select(*[F.col(f"`{c}`") for c in docs.columns if c != "language"])
+    return identify(tables.carried(docs, "text"), model).filter("language.accepted").select("row.*")
 
 
 def language_predictions(spark: SparkSession, root: str) -> DataFrame:

@@ -136,11 +136,12 @@ def scan_text(text: str | None) -> tuple:
     places, base = [], set()
     for phrase, label in PHRASES.items():
         sought = b" " + phrase.encode() + b" "
-        at = joined.find(sought)
+        at, counted, place = joined.find(sought), 0, 0
         while at >= 0:
-            places.append(joined.count(b" ", 0, at))
+            place += joined.count(b" ", counted, at)
+            places.append(place)
             base.add(label)
-            at = joined.find(sought, at + 1)
+            at, counted = joined.find(sought, at + 1), at
     found = {label for label, notice in _automata() if notice.needed in joined and notice.accepts(words)}
     score = 1.0 if found else 0.5 if base else 0.0
     ends = (min(places), max(places)) if places else (None, None)

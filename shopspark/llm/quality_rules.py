@@ -10,8 +10,8 @@ small table of limits is joined to the documents.
 
 Defined results: a null or empty text has no words and fails the base rule;
 null languages and sources form groups of their own; repeated rows are judged
-alike; an empty table gives an empty result.  All input columns are kept, and
-an input column named ``quality`` is replaced.
+alike; an empty table gives an empty result.  The filter keeps all input columns,
+whatever their names.
 """
 
 from __future__ import annotations
@@ -182,9 +182,8 @@ def judge(measured: DataFrame, limits: DataFrame) -> DataFrame:
 
 def filter_quality(docs: DataFrame) -> DataFrame:
     """The documents that pass, with the columns they came with."""
-    measured = measure(docs)
-    limits = learn_limits(measure(docs.select("lang", "source", "text")))
-    return judge(measured, limits).filter("quality.kept").select(*[F.col(f"`{c}`") for c in docs.columns if c != "quality"])
+    measured = tables.save(measure(tables.carried(docs, "lang", "source", "text")).drop("text"), "quality_measures")
+    return judge(measured, learn_limits(measured)).filter("quality.kept").select("row.*")
 
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:

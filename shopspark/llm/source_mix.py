@@ -15,8 +15,8 @@ function of the rows and the seed, so reruns agree.
 
 Defined results: a null text has no words; a null source is a source of its
 own and comes last; rows repeated with the same id and text are taken together;
-an empty table gives an empty result.  All input columns are kept, and an input
-column named ``mix`` is replaced.
+an empty table gives an empty result.  The mixed corpus has all input columns,
+whatever their names.
 """
 
 from __future__ import annotations
@@ -165,10 +165,9 @@ def mix(sized: DataFrame, plan: DataFrame) -> DataFrame:
 
 def mix_sources(docs: DataFrame) -> DataFrame:
     """The mixed corpus: every document as often as it is taken."""
-    sized = add_sizes(docs)
-    mixed = mix(sized, plan_mix(add_sizes(docs.select("doc_id", "source", "text")).drop("text")))
-    columns = [F.col(f"`{c}`") for c in docs.columns if c != "mix"]
-    return mixed.filter("mix.copies > 0").select(*columns, F.explode(F.array_repeat(F.lit(1), F.col("mix.copies").cast("int"))).alias("mix")).drop("mix")
+    sized = add_sizes(tables.carried(docs, "doc_id", "source", "text")).select("row", "source", "mix")
+    mixed = mix(sized, plan_mix(sized)).filter("mix.copies > 0")
+    return mixed.select("row", F.explode(F.array_repeat(F.lit(1), F.col("mix.copies").cast("int"))).alias("copy")).select("row.*")
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -23,6 +23,13 @@ def save(df: DataFrame, job: str) -> DataFrame:
     return store.materialize(df, store.work_root(df.sparkSession, job))
 
 
+def carried(df: DataFrame, *columns: str) -> DataFrame:
+    """The rows of ``df`` as the struct ``row``, beside copies of the named
+    columns.  ``select("row.*")`` gives them back, so no input column can clash
+    with those that an operator adds."""
+    return df.select(F.struct("*").alias("row"), *columns)
+
+
 def word_count(text: str | Column) -> Column:
     """Number of words in a text; 0 for null."""
     column = F.col(text) if isinstance(text, str) else text

@@ -143,7 +143,7 @@ def best_cut(scored: DataFrame) -> float:
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, bool]] = RULES) -> DataFrame:
     """Add the struct ``verdict``: host, path, rule, verdict and score."""
-    judged = pages.withColumn("verdict", _split(F.col("url")))
+    judged = tables.carried(pages, "url").withColumn("verdict", _split(F.col("url")))
     judged = judged.withColumn("verdict", F.col("verdict").withField("rule", match_rule(F.col("verdict.host"), F.col("verdict.path"), rules)))
     judged = judged.withColumn("verdict", F.col("verdict").withField("text", _text(F.col("url"))))
     allowing = F.when(F.col("verdict.rule").isNotNull(), F.col("verdict.rule").isin([r for r, allows in rules if allows]))
@@ -156,7 +156,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, bool]] = RULES) -> D
     verdict = F.when(F.coalesce(allowing, score >= cut), "allow").otherwise("block")
     return scored.withColumn(
         "verdict", F.col("verdict").dropFields("text").withField("verdict", verdict).withField("score", score)
-    ).select(*[F.col(f"`{c}`") for c in pages.columns if c != "verdict"], "verdict")
+    ).select(*[F.col("row")[c].alias(c) for c in pages.columns if c != "verdict"], "verdict")
 
 
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:

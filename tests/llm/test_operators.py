@@ -334,3 +334,22 @@ def test_pipeline_keeps_columns_and_packs(spark):
         docs = stage(spark, docs, folder).persist()
         assert docs.columns == columns and docs.count()
     assert corpus_pipeline.STAGES[-1][1](spark, docs, folder).count() >= docs.count()
+
+
+CLASHING = "row limits limit_lang quality target cut copies source_size mix scored_text verdict _text digest language accepted place".split()
+
+
+def test_input_columns_of_any_name_pass_through(spark, odd):
+    docs = odd.drop("quality").withColumns({c: F.lit(c) for c in CLASHING})
+    for job in (quality_rules.filter_quality, language_id.filter_language, near_duplicates.keep_one_of_each, source_mix.mix_sources):
+        found = job(docs)
+        assert found.columns == docs.columns
+        assert all(r[c] == c for r in found.collect() for c in CLASHING)
+    judged = url_filter.judge_urls(docs.withColumn("url", F.lit("http://a.org/b")))
+    assert set(judged.columns) == {*docs.columns, "url"}
+    assert {r["limits"] for r in judged.collect()} == {"limits"}
+
+
+def test_number_signs_are_no_letters():
+    model = language_id.LanguageModel(["en"], np.ones((1, language_id.DIMENSIONS), np.float32), np.zeros(1), np.ones(language_id.DIMENSIONS, np.float32))
+    assert model.predict(["½ ² ①", "12 !", "a", None])["lang_pred"].tolist() == ["und", "und", "en", "und"]
