@@ -142,6 +142,16 @@ def catalog_merge(products: DataFrame, product_changes: DataFrame) -> DataFrame:
     return merge_latest(products.select(*PRODUCT_IMAGE_COLUMNS), product_changes, "productid")
 
 
+def full_catalog_merge(products: DataFrame, product_changes: DataFrame) -> DataFrame:
+    """All product columns after the feed.  Columns that it does not carry stay
+    as they are; products that it adds open with stock 0."""
+    kept = [c for c in products.columns if c not in PRODUCT_IMAGE_COLUMNS]
+    before = products.select("productid", *kept, F.lit(True).alias("_listed"))
+    merged = catalog_merge(products, product_changes).join(before, "productid", "left")
+    opening = F.when(F.col("_listed").isNull(), F.lit(0)).otherwise(F.col("opening_stock"))
+    return merged.withColumn("opening_stock", opening.cast("long")).select(*products.columns)
+
+
 def catalog_merge_reprice(products: DataFrame, product_changes: DataFrame) -> DataFrame:
     """Merged catalogue with every product's sale price recomputed."""
     return catalog_merge(products, product_changes).withColumn("product_price", sale_price())

@@ -29,7 +29,8 @@ ORDER_COLUMNS = ["orderid", "customerid", "order_date", "order_status", "payment
 
 def distinct_orders(orders: DataFrame) -> DataFrame:
     """One row per order id; repeated order rows are identical copies."""
-    return orders.dropDuplicates(["orderid"])
+    others = [c for c in orders.columns if c != "orderid"]
+    return orders.groupBy("orderid").agg(*[F.any_value(c).alias(c) for c in others]).select(*orders.columns)
 
 
 def positive_lines(orderlines: DataFrame) -> DataFrame:
@@ -135,6 +136,16 @@ def cart_counts(customers: DataFrame, cartlines: DataFrame, products: DataFrame)
     )
 
 
+def with_customer_rows(customers: DataFrame, figures: DataFrame) -> DataFrame:
+    """The customers table with new figures, one row per ``customerid`` of ``figures``.
+
+    Where differing rows share an id, the greatest (by its columns in table order) represents it."""
+    added = [c for c in figures.columns if c != "customerid"]
+    other = [c for c in customers.columns if c not in figures.columns]
+    representative = customers.groupBy("customerid").agg(F.max(F.struct(*other)).alias("_row"))
+    return figures.join(representative, "customerid").select("customerid", *[F.col(f"_row.{c}").alias(c) for c in other], *added)
+
+
 def paid_by_customer(totals: DataFrame) -> DataFrame:
     """``customerid, total_paid`` over delivered orders of known-or-unknown customers."""
     return (

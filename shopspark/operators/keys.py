@@ -42,16 +42,16 @@ def apply_defaults(rows: DataFrame, table: str, as_of: str | _dt.date | None = N
 
 def assign_keys(
     rows: DataFrame,
-    order_by: Sequence[str],
+    order_by: Sequence[str | Column],
     start: int,
     key: str = "new_id",
     partitions: int | None = None,
 ) -> DataFrame:
     """Number ``rows`` consecutively from ``start`` in ``order_by`` order
-    (ascending, NULLs first, strings by code point), with no gaps or repeats."""
+    (names: ascending, NULLs first, strings by code point), with no gaps or repeats."""
     spark = rows.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordering = [F.asc_nulls_first(c) for c in order_by]
+    ordering = [F.asc_nulls_first(c) if isinstance(c, str) else c for c in order_by]
     # monotonically_increasing_id() holds the partition id in its upper bits
     # and the record's position within the partition in the lower 33 bits.
     # The reliable checkpoint freezes both, so a retried task cannot renumber.

@@ -200,23 +200,12 @@ def quarantine_keys(shop: Shop) -> DataFrame:
     )
 
 
-def keyed(shop: Shop) -> dict[str, DataFrame]:
-    """Each table with its ``row_key`` column."""
-    return {name: df.withColumn("row_key", row_key(name)) for name, df in shop.items()}
-
-
-def quarantine_split(shop: Shop) -> DataFrame:
-    """``table_name, row_key, rules, n_rows`` for every key to quarantine,
-    ``n_rows`` being the table's rows with that key."""
-    listed = quarantine_keys(shop)
-    counts = _union(
-        df.join(listed.filter(F.col("table_name") == name).select("row_key"), "row_key", "left_semi")
-        .groupBy("row_key")
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-        .withColumn("table_name", F.lit(name))
-        for name, df in keyed(shop).items()
-    )
-    return listed.join(counts, ["table_name", "row_key"]).select("table_name", "row_key", "rules", "n_rows")
+def flag_rows(rows: DataFrame, table: str, listed: DataFrame) -> DataFrame:
+    """All rows of a table with ``row_key``, the ``rules`` that name it (else
+    null) and ``part``, ``kept`` or ``quarantined``, given the keys to quarantine."""
+    named = listed.filter(F.col("table_name") == table).select("row_key", "rules")
+    flagged = rows.withColumn("row_key", row_key(table)).join(named, "row_key", "left")
+    return flagged.withColumn("part", F.when(F.col("rules").isNull(), "kept").otherwise("quarantined"))
 
 
 def constraint_gate(shop: Shop) -> DataFrame:
@@ -235,26 +224,32 @@ def constraint_gate(shop: Shop) -> DataFrame:
     )
 
 
+def record_faults() -> Column:
+    """What makes a change record malformed: ``bad_op``, ``bad_images``, or nothing."""
+    op, old, new = F.col("op"), F.col("old"), F.col("new")
+    bad_images = (
+        ((op == "I") & (new.isNull() | old.isNotNull()))
+        | ((op == "U") & (old.isNull() | new.isNull()))
+        | ((op == "D") & (old.isNull() | new.isNotNull()))
+    )
+    return F.array_compact(
+        F.array(
+            F.when(~op.isin("I", "U", "D") | op.isNull(), F.lit("bad_op")),
+            F.when(bad_images, F.lit("bad_images")),
+        )
+    )
+
+
 def feed_issues(feed: DataFrame, name: str) -> DataFrame:
     """``feed, change_id, issue, n_rows``: replayed and malformed change records."""
-    op, old, new = F.col("op"), F.col("old"), F.col("new")
     replayed = (
         feed.groupBy("change_id")
         .agg(F.count(F.lit(1)).alias("n_rows"))
         .filter(F.col("n_rows") > 1)
         .select("change_id", F.lit("replayed").alias("issue"), "n_rows")
     )
-    bad_images = (
-        ((op == "I") & (new.isNull() | old.isNotNull()))
-        | ((op == "U") & (old.isNull() | new.isNull()))
-        | ((op == "D") & (old.isNull() | new.isNotNull()))
-    )
-    issues = F.array(
-        F.when(~op.isin("I", "U", "D") | op.isNull(), F.lit("bad_op")),
-        F.when(bad_images, F.lit("bad_images")),
-    )
     malformed = (
-        feed.select("change_id", F.explode(F.filter(issues, lambda i: i.isNotNull())).alias("issue"))
+        feed.select("change_id", F.explode(record_faults()).alias("issue"))
         .groupBy("change_id", "issue")
         .agg(F.count(F.lit(1)).alias("n_rows"))
     )

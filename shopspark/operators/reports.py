@@ -15,8 +15,9 @@ Sorts break ties by the primary key so the order is total and reproducible.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopspark.operators.derive import ORDER_COLUMNS, catalog, order_totals, verified_feedback
@@ -26,12 +27,25 @@ CARD = ["productid", "product_name", "product_price", "original_price", "manufac
 BRIEF = ["productid", "product_name", "product_price", "total_sale", "stock"]
 
 
+def by_sales(descending: bool = True) -> list[Column]:
+    return [F.desc("total_sale") if descending else F.asc("total_sale"), F.asc("productid")]
+
+
+def by_price() -> list[Column]:
+    return [F.asc_nulls_last("product_price"), F.asc("productid")]
+
+
 def shop_catalog(shop: Shop) -> DataFrame:
+    """The whole catalogue.  Where the shop's products are a published one, its stored figures are taken."""
+    if "total_sale" in shop.products.columns:
+        return shop.products
     return catalog(shop.products, shop.orderlines, shop.orders)
 
 
 def catalog_of(shop: Shop, products: DataFrame) -> DataFrame:
     """Catalogue rows of some of the products; the order lines of others are left out first."""
+    if "total_sale" in products.columns:
+        return products
     return catalog(products, lines_of(shop, products), shop.orders)
 
 
@@ -46,22 +60,22 @@ def in_category(products: DataFrame, categories: DataFrame, category: str | None
 
 
 def products_by_spec(
-    shop: Shop, category: str, max_price: int, display_size: str | float, memory: int
+    shop: Shop, category: str, max_price: int, display_size: str | float, memory: int, columns: Sequence[str] = CARD
 ) -> DataFrame:
     """Category products priced at most ``max_price`` with exactly that screen and memory."""
     size = F.lit(str(display_size)).cast("decimal(4,2)")
     fitting = in_category(shop.products, shop.categories, category).filter(
         (F.col("display_size") == size) & (F.col("memory") == F.lit(memory))
     )
-    return catalog_of(shop, fitting).filter(F.col("product_price") <= F.lit(max_price)).select(*CARD)
+    return catalog_of(shop, fitting).filter(F.col("product_price") <= F.lit(max_price)).select(*columns)
 
 
-def category_sales_ranking(shop: Shop, category: str | None) -> DataFrame:
+def category_sales_ranking(shop: Shop, category: str | None, columns: Sequence[str] = CARD) -> DataFrame:
     """All products of a category, most units sold first."""
     return (
         catalog_of(shop, in_category(shop.products, shop.categories, category))
-        .select(*CARD)
-        .orderBy(F.desc("total_sale"), F.asc("productid"))
+        .select(*columns)
+        .orderBy(*by_sales())
     )
 
 
@@ -101,12 +115,12 @@ def cheapest_by_manufacturer(shop: Shop, manufacturer: str) -> DataFrame:
     return made.join(F.broadcast(lowest), "product_price", "left_semi").select(*BRIEF)
 
 
-def category_by_price(shop: Shop, category: str) -> DataFrame:
+def category_by_price(shop: Shop, category: str, columns: Sequence[str] = CARD) -> DataFrame:
     """A category's products, cheapest first."""
     return (
         catalog_of(shop, in_category(shop.products, shop.categories, category))
-        .select(*CARD)
-        .orderBy(F.asc_nulls_last("product_price"), F.asc("productid"))
+        .select(*columns)
+        .orderBy(*by_price())
     )
 
 
@@ -119,11 +133,10 @@ def products_by_name_and_size(shop: Shop, keyword: str, min_size: str | float) -
 
 def category_sales_with_stock(shop: Shop, category: str, descending: bool = False) -> DataFrame:
     """A category's products with stock, fewest units sold first (``descending=True`` for most first)."""
-    order = F.desc("total_sale") if descending else F.asc("total_sale")
     return (
         catalog_of(shop, in_category(shop.products, shop.categories, category))
         .select(*CARD, "stock")
-        .orderBy(order, F.asc("productid"))
+        .orderBy(*by_sales(descending))
     )
 
 

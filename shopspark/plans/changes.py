@@ -86,18 +86,18 @@ def apply_order_total_changes(spark: SparkSession, root: str, out: str | None =
 
 
 def apply_cart_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Cart line counts moved by the cart feed; publishes the updated counts."""
+    """Cart line counts moved by the cart feed; publishes the customers with their new counts."""
     shop = load_shop(spark, root)
     moved = changes.apply_cart_changes(
         shop.customers, shop.cartlines, shop.products, load_feed(spark, root, "cart_changes")
     )
     out = out or store.work_root(spark, "cart_counts")
-    version = store.publish(spark, out, {"cart_counts": moved})
-    return store.read_published(spark, out, "cart_counts", version)
+    version = store.publish(spark, out, {"customers": derive.with_customer_rows(shop.customers, moved)})
+    return store.read_published(spark, out, "customers", version).select("customerid", "cart_count")
 
 
 def apply_delivery_credits(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Credits per customer for every move into delivered; publishes the credited total_paid."""
+    """Credits per customer for every move into delivered; publishes the customers with their credited total_paid."""
     shop = load_shop(spark, root)
     credits = changes.apply_delivery_credits(
         load_feed(spark, root, "order_changes"), shop.orders, shop.orderlines, shop.products
@@ -105,7 +105,12 @@ def apply_delivery_credits(spark: SparkSession, root: str, out: str | None = Non
     paid = derive.customer_total_paid(shop.customers, shop.orders, shop.orderlines, shop.products)
     out = out or store.work_root(spark, "delivery_credits")
     version = store.publish(
-        spark, out, {"credits": credits, "total_paid": lambda w: changes.credit_total_paid(paid, w["credits"])}
+        spark,
+        out,
+        {
+            "credits": credits,
+            "customers": lambda w: derive.with_customer_rows(shop.customers, changes.credit_total_paid(paid, w["credits"])),
+        },
     )
     return store.read_published(spark, out, "credits", version)
 

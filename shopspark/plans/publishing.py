@@ -7,12 +7,17 @@ is written, so readers never see a mix of old and new tables.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from shopspark import schema
 from shopspark.functions.expressions import sale_price
 from shopspark.operators import changes, credentials, derive, keys, quality
+from shopspark.plans import quality as quality_jobs
+from shopspark.plans.changes import APPLY_LINE_CHANGES_SQL, CATALOG_MERGE_REPRICE_SQL, ORDER_FEED_MERGE_SQL
 from shopspark.sources import store
 from shopspark.sources.tables import Shop, load_feed, load_shop, load_table
 
@@ -26,20 +31,11 @@ def derived_tables(shop: Shop) -> dict[str, store.TableSource]:
     so order totals are computed once."""
     products = derive.catalog(shop.products, shop.orderlines, shop.orders)
     orders = derive.order_totals(shop.orders, shop.orderlines, shop.products)
-    other = [c for c in shop.customers.columns if c != "customerid"]
 
     def customers(written: dict[str, DataFrame]) -> DataFrame:
         paid = derive.paid_by_customer(written["orders"])
         figures = derive.cart_counts(shop.customers, shop.cartlines, shop.products).join(paid, "customerid", "left")
-        # One row per customer id even where differing rows share an id: the
-        # greatest row (by its columns in table order) represents it.
-        representative = shop.customers.groupBy("customerid").agg(F.max(F.struct(*other)).alias("_row"))
-        return figures.join(representative, "customerid").select(
-            "customerid",
-            *[F.col(f"_row.{c}").alias(c) for c in other],
-            "cart_count",
-            F.coalesce(F.col("total_paid"), F.lit(0).cast("long")).alias("total_paid"),
-        )
+        return derive.with_customer_rows(shop.customers, figures.fillna(0, ["total_paid"]))
 
     reviews = derive.verified_feedback(shop.feedback, shop.orders, shop.orderlines)
     return {"products": products, "orders": orders, "customers": customers, "reviews": reviews}
@@ -203,6 +199,44 @@ def order_line_commit(
     )
 
 
+def shop_feed_commit(
+    spark: SparkSession, root: str, out: str | None = None, validated: str | None = None
+) -> DataFrame:
+    """Commit the pending order, line, product and cart changes together.
+
+    The four merged tables are written first; every stored figure is then
+    derived from them, so lines of removed orders or products count nowhere and
+    the order of the feeds makes no difference.  One version holds everything,
+    named after the feeds, so committing the same feeds again changes nothing.
+    With ``validated``, a publication of ``change_feed_validation``, malformed
+    records stay out.  Returns the new orders with their totals.
+    """
+    shop = load_shop(spark, root)
+    read = partial(load_feed, spark, root) if validated is None else partial(quality_jobs.well_formed, spark, validated)
+    feeds = {name: read(name) for name in ("order_changes", "line_changes", "product_changes", "cart_changes")}
+    out = out or store.work_root(spark, "feed_commit")
+
+    def figures(w: dict[str, DataFrame]) -> dict[str, store.TableSource]:
+        merged = shop.with_tables(products=w["merged/products"], orders=w["merged/orders"], orderlines=w["orderlines"], cartlines=w["cartlines"])
+        return derived_tables(merged)
+
+    version = store.publish(
+        spark,
+        out,
+        {
+            "merged/orders": changes.order_feed_merge(shop.orders, feeds["order_changes"]),
+            "merged/products": changes.full_catalog_merge(shop.products, feeds["product_changes"]),
+            "orderlines": changes.apply_line_changes(shop.orderlines, feeds["line_changes"]),
+            "cartlines": changes.cart_merge(shop.cartlines, feeds["cart_changes"]),
+            "products": lambda w: figures(w)["products"],
+            "orders": lambda w: figures(w)["orders"],
+            "customers": lambda w: figures(w)["customers"](w),
+        },
+        version="-".join(feed_batch_id(feed, name) for name, feed in feeds.items()),
+    )
+    return store.read_published(spark, out, "orders", version).select("orderid", "customerid", "order_status", "order_price", "order_count")
+
+
 def review_intake(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Give every distinct review one outcome (``invalid``, ``kept`` or
     ``no_purchase``), publish kept, rejected and invalid rows, and count them."""
@@ -256,16 +290,26 @@ def review_intake(spark: SparkSession, root: str, out: str | None = None) -> Dat
 # Physical layout, inserts and credentials
 
 
+PRICE_BAND = 1_000_000
+
+
 def write_price_clustered(products: DataFrame, path: str, partitions: int | None = None) -> None:
-    """Write products with ``product_price``, range-partitioned and sorted by
-    price, so each file covers a narrow price range and Parquet min/max
-    statistics let a price-range read skip the other files."""
+    """Write products with ``product_price``, in a folder per band of prices.
+
+    Files are also sorted by price, so their statistics skip row groups within a band."""
     spark = products.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    priced = products.withColumn("product_price", sale_price())
-    priced.repartitionByRange(n, "product_price").sortWithinPartitions("product_price").write.mode(
-        "errorifexists"
-    ).parquet(path)
+    priced = products.withColumn("product_price", sale_price()).withColumn("price_band", F.expr(f"product_price div {PRICE_BAND}"))
+    by_price = priced.repartitionByRange(n, "product_price").sortWithinPartitions("product_price")
+    by_price.write.mode("errorifexists").partitionBy("price_band").parquet(path)
+
+
+def read_price_range(spark: SparkSession, path: str, low: int, high: int) -> DataFrame:
+    """Products with ``low <= product_price <= high``; files of other bands are not opened."""
+    columns = StructType([*schema.PRODUCTS.fields, StructField("product_price", LongType()), StructField("price_band", LongType())])
+    # ``div`` cuts towards zero, so bands rise with prices.
+    bands = F.col("price_band").between(F.expr(f"{low}L div {PRICE_BAND}"), F.expr(f"{high}L div {PRICE_BAND}"))
+    return spark.read.schema(columns).parquet(path).filter(bands & F.col("product_price").between(low, high)).drop("price_band")
 
 
 def price_clustered_write(
@@ -274,11 +318,7 @@ def price_clustered_write(
     """Write the priced catalogue clustered by sale price and read back ``[low, high]``."""
     out = out or store.work_root(spark, "price_clustered")
     write_price_clustered(load_shop(spark, root).products, f"{out}/products")
-    return (
-        spark.read.parquet(f"{out}/products")
-        .filter(F.col("product_price").between(low, high))
-        .select("productid", "product_price")
-    )
+    return read_price_range(spark, f"{out}/products", low, high).select("productid", "product_price")
 
 
 def append_products(
@@ -360,7 +400,6 @@ FROM (SELECT DISTINCT customerid FROM customers) k LEFT JOIN carts USING (custom
 
 
 def _order_line_commit_sql() -> str:
-    from shopspark.plans.changes import APPLY_LINE_CHANGES_SQL
 
     return f"""
 WITH n AS ({APPLY_LINE_CHANGES_SQL}),
@@ -412,3 +451,13 @@ PRICE_CLUSTERED_WRITE_SQL = """
 SELECT productid, CAST((original_price // 100) * (100 - discount) AS BIGINT) AS product_price FROM products
 WHERE (original_price // 100) * (100 - discount) BETWEEN 1000000 AND 1500000
 """
+
+SHOP_FEED_COMMIT_SQL = f"""
+WITH o AS ({ORDER_FEED_MERGE_SQL}), l AS ({APPLY_LINE_CHANGES_SQL}), p AS ({CATALOG_MERGE_REPRICE_SQL}),
+t AS (
+  SELECT l.orderid, CAST(SUM(l.quantity * p.product_price) AS BIGINT) AS order_price, COUNT(*) AS order_count
+  FROM (SELECT DISTINCT * FROM l WHERE quantity > 0) l JOIN p ON p.productid = l.productid GROUP BY l.orderid
+)
+SELECT o.orderid, o.customerid, o.order_status, COALESCE(t.order_price, 0) AS order_price, COALESCE(t.order_count, 0) AS order_count
+FROM o LEFT JOIN t ON t.orderid = o.orderid
+"""

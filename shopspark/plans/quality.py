@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopspark import schema
 from shopspark.operators import quality
+from shopspark.sources import store
 from shopspark.sources.tables import load_feed, load_shop
 
 
@@ -34,9 +38,28 @@ def foreign_key_violations(spark: SparkSession, root: str) -> DataFrame:
     return quality.foreign_key_violations(load_shop(spark, root))
 
 
-def quarantine_split(spark: SparkSession, root: str) -> DataFrame:
-    """Keys to quarantine per table, with their broken rules."""
-    return quality.quarantine_split(load_shop(spark, root))
+def quarantine_split(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Split every table into kept and quarantined rows, in one pass each.
+
+    Each table is published with its ``row_key`` and ``rules``, in two folders
+    by ``part`` (``kept``, ``quarantined``), so reading one opens only its files.  Returns
+    ``table_name, row_key, rules, n_rows`` for every quarantined key.
+    """
+    shop = load_shop(spark, root)
+    out = out or store.work_root(spark, "quarantine")
+    tables: dict[str, store.TableSource] = {"rules": quality.quarantine_keys(shop)}
+    for name, df in shop.items():
+        tables[name] = lambda w, name=name, df=df: quality.flag_rows(df, name, w["rules"])
+    version = store.publish(spark, out, tables, partition_by={name: ["part"] for name, _ in shop.items()})
+    counts = [
+        store.read_published(spark, out, name, version)
+        .filter("part = 'quarantined'")
+        .groupBy("row_key", "rules")
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+        .select(F.lit(name).alias("table_name"), "row_key", "rules", "n_rows")
+        for name, _ in shop.items()
+    ]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def constraint_gate(spark: SparkSession, root: str) -> DataFrame:
@@ -44,9 +67,20 @@ def constraint_gate(spark: SparkSession, root: str) -> DataFrame:
     return quality.constraint_gate(load_shop(spark, root))
 
 
-def change_feed_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Replayed and malformed records of the four change feeds."""
-    return quality.change_feed_validation({name: load_feed(spark, root, name) for name in schema.FEEDS})
+def change_feed_validation(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Report replayed and malformed records of the four change feeds, and
+    publish each feed in two folders by ``part`` (``well_formed``, ``malformed``),
+    so that commits can leave the malformed records out."""
+    feeds = {name: load_feed(spark, root, name) for name in schema.FEEDS}
+    part = F.when(F.size(quality.record_faults()) > 0, "malformed").otherwise("well_formed")
+    flagged = {name: feed.withColumn("part", part) for name, feed in feeds.items()}
+    store.publish(spark, out or store.work_root(spark, "feeds"), flagged, partition_by={name: ["part"] for name in feeds})
+    return quality.change_feed_validation(feeds)
+
+
+def well_formed(spark: SparkSession, feeds: str, name: str) -> DataFrame:
+    """The records of a feed that ``change_feed_validation`` published at ``feeds`` and found well-formed."""
+    return store.read_published(spark, feeds, name).filter("part = 'well_formed'").drop("part")
 
 
 # Reference SQL (DuckDB dialect), generated from the declared rules.
@@ -73,7 +107,7 @@ TYPE_BOUND_VIOLATIONS_SQL = "\nUNION ALL\n".join(
     for c, n in cols.items()
 )
 
-_CHECKS = [
+CHECKS = [
     ("customers", "gender", "NOT (gender IN ('F', 'M'))"),
     ("products", "price_above_import", "NOT (original_price > import_price)"),
     ("products", "discount_range", "NOT (discount BETWEEN 0 AND 99)"),
@@ -86,7 +120,7 @@ _CHECKS = [
     ("feedback", "media2", "NOT (media2 IN ('image', 'video'))"),
 ]
 
-CHECK_VIOLATIONS_SQL = "\nUNION ALL\n".join(_hits_sql(t, r, b) for t, r, b in _CHECKS)
+CHECK_VIOLATIONS_SQL = "\nUNION ALL\n".join(_hits_sql(t, r, b) for t, r, b in CHECKS)
 
 KEY_VIOLATIONS_SQL = (
     "\nUNION ALL\n".join(

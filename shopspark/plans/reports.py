@@ -3,11 +3,15 @@ settings and can be overridden per call."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopspark.operators import lookups, reports
-from shopspark.sources.tables import load_shop
+from shopspark.operators import keys, lookups, reports
+from shopspark.sources import store
+from shopspark.sources.tables import Shop, load_shop
 
 
 def products_by_spec(
@@ -105,6 +109,49 @@ def best_sellers_every_category(spark: SparkSession, root: str) -> DataFrame:
     return lookups.best_sellers_every_category(spark, load_shop(spark, root))
 
 
+def catalogue_reports() -> dict[str, tuple[Callable[[Shop], DataFrame], list[Column] | None]]:
+    """The product reports with their standard settings, and the order of those that have one."""
+    brief = reports.BRIEF
+    return {
+        "products_by_spec": (lambda s: reports.products_by_spec(s, "Notebooks", 20000000, "15.60", 8, brief), None),
+        "category_sales_ranking": (lambda s: reports.category_sales_ranking(s, "Wearables", brief), reports.by_sales()),
+        "cheapest_by_manufacturer": (lambda s: reports.cheapest_by_manufacturer(s, "Nova"), None),
+        "category_by_price": (lambda s: reports.category_by_price(s, "Notebooks", brief), reports.by_price()),
+        "products_by_name_and_size": (lambda s: reports.products_by_name_and_size(s, "aero", 10), None),
+        "category_sales_with_stock": (lambda s: reports.category_sales_with_stock(s, "Cables"), reports.by_sales(False)),
+        "out_of_stock": (reports.out_of_stock, None),
+    }
+
+
+def catalog_report_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Publish the priced catalogue once and answer all product reports from it.
+
+    Each report is stored as ``reports/{name}``, in its order.  Returns one row
+    per report and product, with its ``position`` in reports that have an order.
+    """
+    shop = load_shop(spark, root)
+    out = out or store.work_root(spark, "catalogue_reports")
+
+    def answer(name: str) -> Callable[[dict[str, DataFrame]], DataFrame]:
+        report, order = catalogue_reports()[name]
+
+        def rows(written: dict[str, DataFrame]) -> DataFrame:
+            found = report(shop.with_tables(products=written["products"])).select(*reports.BRIEF)
+            if order is None:
+                return found.withColumn("position", F.lit(None).cast("long"))
+            return keys.assign_keys(found, order, 1, "position")
+
+        return rows
+
+    tables: dict[str, store.TableSource] = {"products": reports.shop_catalog(shop)}
+    version = store.publish(spark, out, tables | {f"reports/{name}": answer(name) for name in catalogue_reports()})
+    answers = [
+        store.read_published(spark, out, f"reports/{name}", version).select(F.lit(name).alias("report"), *reports.BRIEF, "position")
+        for name in catalogue_reports()
+    ]
+    return reduce(DataFrame.unionByName, answers)
+
+
 def batch_product_search(spark: SparkSession, root: str, keys: DataFrame, key_col: str = "search_key") -> DataFrame:
     """Product search for every key of a key table, in one job."""
     return lookups.batch_product_search(load_shop(spark, root).products, keys, key_col)
@@ -211,3 +258,27 @@ SELECT a.categoryid AS arg_categoryid, a.category_name AS arg_category_name,
 FROM categories a JOIN categories b ON a.category_name = b.category_name
 JOIN c ON c.categoryid = b.categoryid
 """
+
+
+def _report_sql(name: str, condition: str, order: str | None = None) -> str:
+    position = f"row_number() OVER (ORDER BY {order})" if order else "CAST(NULL AS BIGINT)"
+    return f"SELECT '{name}' AS report, {_BRIEF}, {position} AS position FROM ({_CATALOG_SQL}) c WHERE {condition}"
+
+
+CATALOG_REPORT_RUN_SQL = "\nUNION ALL\n".join(
+    [
+        _report_sql("category_sales_ranking", _in_category("Wearables"), "total_sale DESC, productid"),
+        _report_sql("category_by_price", _in_category("Notebooks"), "product_price NULLS LAST, productid"),
+        _report_sql("category_sales_with_stock", _in_category("Cables"), "total_sale, productid"),
+        _report_sql("out_of_stock", "stock = 0"),
+        *[
+            f"SELECT '{name}', c.productid, c.product_name, c.product_price, c.total_sale, c.stock, CAST(NULL AS BIGINT)"
+            f" FROM ({_CATALOG_SQL}) c SEMI JOIN ({sql}) r ON r.productid = c.productid"
+            for name, sql in (
+                ("products_by_spec", PRODUCTS_BY_SPEC_SQL),
+                ("cheapest_by_manufacturer", CHEAPEST_BY_MANUFACTURER_SQL),
+                ("products_by_name_and_size", PRODUCTS_BY_NAME_AND_SIZE_SQL),
+            )
+        ],
+    ]
+)
