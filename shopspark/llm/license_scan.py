@@ -38,6 +38,8 @@ _GNU = "redistribute {3} and or modify {3} under the terms of [the]"
 _FSF = "[as published by the free software foundation] [either]"
 _COPIES = "{30} everyone is permitted to copy and distribute verbatim copies of this license document"
 _CC = _GRANT + " {cc|commons} [attribution]"
+_SPDX = "spdx license identifier"
+# Short licences are matched with all their terms, the long ones (GNU, Mozilla, Apache) by the opening of their texts.
 TEMPLATES = (
     ("mit", f"{_GRANT} mit license"),
     ("apache-2", f"{_GRANT} apache [software] license [version] 2 [0]"),
@@ -50,13 +52,29 @@ TEMPLATES = (
     ("cc-by-sa", f"{_CC} by sa [{{1|2|3|4}}] [0]"),
     ("cc-by-nc", f"{_GRANT} [a] creative commons attribution {{non|noncommercial}} [commercial] [{{1|2|3|4}}] [0] [international] license"),
     ("cc-by-sa", f"{_GRANT} [a] creative commons attribution sharealike [{{1|2|3|4}}] [0] [international] license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software {8} to deal in the software without restriction"),
+    (
+        "mit",
+        "permission is hereby granted free of charge to any person obtaining a copy of this software {8} to deal in the software without"
+        " restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies"
+        " of the software and to permit persons to whom the software is furnished to do so subject to the following conditions the above"
+        " copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
+    ),
+    (
+        "isc",
+        "permission to use copy modify and {or|distribute} [distribute] this software for any purpose with or without fee is hereby granted"
+        " provided that the above copyright notice and this permission notice appear in all copies",
+    ),
+    (
+        "unlicense",
+        "this is free and unencumbered software released into the public domain anyone is free to copy modify publish use compile sell or"
+        " distribute this software either in source code form or as a compiled binary for any purpose commercial or non commercial and by any means",
+    ),
     ("gpl-2", f"{_GNU} gnu general public license {_FSF} version 2"),
     ("gpl-2", f"{_GNU} version 2 [or later] of the gnu general public license"),
     ("gpl-2", f"gnu general public license version 2 june 1991 {_COPIES}"),
+    ("gpl-3", f"gnu general public license version 3 29 june 2007 {_COPIES}"),
     ("gpl-3", f"{_GNU} gnu general public license {_FSF} version 3"),
     ("gpl-3", f"{_GNU} version 3 [or later] of the gnu general public license"),
-    ("gpl-3", f"gnu general public license version 3 29 june 2007 {_COPIES}"),
     ("lgpl", f"{_GNU} [version {{2|3}} [1] [or later] of the] gnu {{lesser|library}} general public license"),
     ("lgpl", f"gnu {{lesser|library}} general public license version {{2|3}} [1] {_COPIES}"),
     ("mpl-1", "subject to the mozilla public license version 1 {0|1}"),
@@ -66,7 +84,24 @@ TEMPLATES = (
     ("bsd", "use of this source code is governed by a bsd [style] license"),
     ("apache-2", "licenses this file to you under the apache license version 2 [0]"),
     ("apache-2", "apache license version 2 0 january 2004 [http www apache org licenses] terms and conditions for use reproduction and distribution"),
+    ("agpl-3", f"{_GNU} gnu affero general public license {_FSF} version 3"),
+    ("agpl-3", f"{_GRANT} gnu affero general public license [version] [{{3|v3}}] [0]"),
+    ("gpl-2", "gnu gpl [version] {2|v2}"),
+    ("gpl-3", "gnu gpl [version] {3|v3}"),
+    ("bsd", "bsd {2|3} clause license"),
+    ("cc-by", "cc by {1|2|3|4} 0"),
     ("all-rights-reserved", "all rights reserved"),
+    # The identifiers of source file headers.
+    ("mit", f"{_SPDX} mit"),
+    ("apache-2", f"{_SPDX} apache 2 0"),
+    ("gpl-2", f"{_SPDX} gpl 2 0"),
+    ("gpl-3", f"{_SPDX} gpl 3 0"),
+    ("lgpl", f"{_SPDX} lgpl {{2|3}} {{0|1}}"),
+    ("agpl-3", f"{_SPDX} agpl 3 0"),
+    ("bsd", f"{_SPDX} bsd {{2|3}} clause"),
+    ("mpl-2", f"{_SPDX} mpl 2 0"),
+    ("isc", f"{_SPDX} isc"),
+    ("unlicense", f"{_SPDX} unlicense"),
 )
 
 # Lower-cases ASCII letters and turns every other ASCII character but digits into a space.

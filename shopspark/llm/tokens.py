@@ -17,7 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A worker forgets its words once it has met this many.
-MEMORY_WORDS = 300_000
+MEMORY_WORDS = 150_000
 
 # White space that tokenizers and this module may see differently; such texts are encoded whole.
 _UNUSUAL_SPACE = re.compile("[\x0b\x0c\x1c-\x1f\x85\xa0  -     　]")

@@ -10,6 +10,7 @@ import hashlib
 import math
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -353,3 +354,34 @@ def test_input_columns_of_any_name_pass_through(spark, odd):
 def test_number_signs_are_no_letters():
     model = language_id.LanguageModel(["en"], np.ones((1, language_id.DIMENSIONS), np.float32), np.zeros(1), np.ones(language_id.DIMENSIONS, np.float32))
     assert model.predict(["½ ² ①", "12 !", "a", None])["lang_pred"].tolist() == ["und", "und", "en", "und"]
+
+
+MIT_TERMS = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to
+whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and this permission
+notice shall be included in all copies or substantial portions of the Software."""
+
+
+@pytest.mark.parametrize("label, text", [
+    ("mit", MIT_TERMS),
+    ("", MIT_TERMS.replace("sublicense", "never sublicense")),
+    ("", MIT_TERMS[:300]),
+    ("mit", "// SPDX-License-Identifier: MIT"),
+    ("apache-2", "SPDX-License-Identifier: Apache-2.0"),
+    ("gpl-3", "Under the GNU GPL v3"),
+    ("agpl-3", GNU_HEADER.format("program", ":", "Affero ", ",", "3")),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("bsd", "BSD 3-Clause License"),
+    ("cc-by", "CC BY 4.0"),
+    ("unlicense", "SPDX-License-Identifier: Unlicense"),
+])
+def test_identifiers_and_altered_terms(label, text):
+    assert license_scan.scan_text(text)[5] == label
+
+
+def test_phrase_places_equal_plain_counting():
+    text = "x under the MIT license; " * 300 + "Apache License, Version 2"
+    words = re.findall("[a-z0-9]+", text.lower())
+    starts = [i for i in range(len(words)) for p in license_scan.PHRASES if words[i : i + len(p.split())] == p.split()]
+    assert license_scan.scan_text(text)[:4] == (len(words), len(starts), min(starts), max(starts))
