@@ -6,23 +6,25 @@ arriving in a folder, reuses the batch expressions of
 
 * replayed ``change_id`` values are dropped by a checkpointed
   ``dropDuplicates`` state, so a replay is ignored even across restarts;
-* running figures are streaming aggregates in update mode, so the state holds
-  one row per key and the result does not depend on micro-batch boundaries
-  or arrival order;
-* every micro-batch upserts the keys it changed into the sink through
-  ``foreachBatch``; the batch is written as a version named by its batch id,
-  so a batch re-run after a failure is not applied twice;
+* running figures are sums of signed deltas, so the result does not depend on
+  micro-batch boundaries or arrival order;
+* every micro-batch writes the keys it changed into the sink through
+  ``foreachBatch``, as a version named by its batch id, so a batch re-run after a
+  failure is not applied twice;
+* static tables that a micro-batch looks up are stored in buckets of their key,
+  and a micro-batch reads only the buckets that its records touch;
 * the checkpoint folder holds offsets and state, so a stopped stream resumes
   where it left off.
 
-A sink stores only the keys the stream has touched; ``current`` reads the
-latest row per key, and each job joins that onto its static base table.
+A sink stores only the keys the stream has touched; each job joins them onto its
+static base table once, when the stream has caught up.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -47,30 +49,31 @@ def read_stream(
 
 
 class KeyedSink:
-    """A table of the latest row per key, written one micro-batch at a time.
+    """A table of one row per key, written one micro-batch at a time.
 
     Each batch becomes its own committed version (``batch_id`` as the version
     name), so writes cost the size of the batch, not of the table, and a
-    re-executed batch is skipped.  Readers take, per key, the row of the
-    highest batch.  Once ``compact_every`` batches have accumulated since the
-    last compaction, a read also publishes the latest rows as a compacted
-    version, so later reads start from it instead of from every batch.
+    re-executed batch is skipped.  Readers take, per key, the row of the highest
+    batch or, with ``add``, the sums over all batches.  ``compact`` publishes
+    these rows as a version of their own, from which later reads start.
     """
 
     COMPACTED = "-compacted"
 
-    def __init__(self, root: str, keys: Sequence[str], compact_every: int = 32):
+    def __init__(self, root: str, keys: Sequence[str], add: bool = False, compact_every: int = 32):
         self.root = root.rstrip("/")
         self.keys = list(keys)
+        self.add = add
         self.compact_every = compact_every
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         store.publish(rows.sparkSession, self.root, {"rows": rows.withColumn("_batch", F.lit(batch_id))}, version=f"{batch_id:012d}")
 
-    def current(self, spark: SparkSession, empty_schema: str) -> DataFrame:
+    def _combined(self, spark: SparkSession) -> tuple[DataFrame | None, list[str]]:
+        """The row of each key, and the versions written since the last compaction."""
         commits = store.committed_versions(spark, self.root)
         if commits is None:
-            return spark.createDataFrame([], empty_schema)
+            return None, []
         # One row per committed version: metadata, not data.
         located = {
             r["version"]: r["location"]
@@ -79,26 +82,30 @@ class KeyedSink:
         compactions = sorted(v for v in located if v.endswith(self.COMPACTED))
         covered = int(compactions[-1].removesuffix(self.COMPACTED)) if compactions else -1
         newer = sorted(v for v in located if not v.endswith(self.COMPACTED) and int(v) > covered)
-        paths = [f"{located[v]}/rows" for v in ([compactions[-1]] if compactions else []) + newer]
+        paths = [f"{located[v]}/rows" for v in compactions[-1:] + newer]
         if not paths:
-            return spark.createDataFrame([], empty_schema)
+            return None, []
         rows = spark.read.parquet(*paths)
         values = [c for c in rows.columns if c not in self.keys and c != "_batch"]
-        latest = (
-            rows.groupBy(*self.keys)
-            .agg(F.max(F.struct("_batch", *values)).alias("_r"))
-            .select(*self.keys, *[F.col(f"_r.{c}").alias(c) for c in values], F.col("_r._batch").alias("_batch"))
-        )
-        if len(newer) >= self.compact_every:
-            version = f"{int(newer[-1]):012d}{self.COMPACTED}"
-            store.publish(spark, self.root, {"rows": latest.select(*rows.columns)}, version=version)
-            latest = store.read_published(spark, self.root, "rows", version)
-        return latest.select(*self.keys, *values)
+        grouped = rows.groupBy(*self.keys)
+        if self.add:
+            return grouped.agg(*[F.sum(c).alias(c) for c in values], F.max("_batch").alias("_batch")), newer
+        latest = grouped.agg(F.max(F.struct("_batch", *values)).alias("_r"))
+        return latest.select(*self.keys, *[F.col(f"_r.{c}").alias(c) for c in [*values, "_batch"]]), newer
+
+    def current(self, spark: SparkSession, empty_schema: str) -> DataFrame:
+        rows, _ = self._combined(spark)
+        return spark.createDataFrame([], empty_schema) if rows is None else rows.drop("_batch")
+
+    def compact(self, spark: SparkSession) -> None:
+        """Merge the batches written since the last compaction, if there are ``compact_every``."""
+        rows, newer = self._combined(spark)
+        if rows is not None and len(newer) >= self.compact_every:
+            store.publish(spark, self.root, {"rows": rows}, version=f"{int(newer[-1]):012d}{self.COMPACTED}")
 
 
 def pinned(df: DataFrame, root: str) -> DataFrame:
-    """Write a static base table once per stream and read it back, so every
-    micro-batch reads the saved base instead of recomputing it, and a resumed
+    """Write a static base table once per stream and read it back, so a resumed
     stream sees the same base."""
     spark = df.sparkSession
     if store.latest_version(spark, root) is None:
@@ -106,6 +113,26 @@ def pinned(df: DataFrame, root: str) -> DataFrame:
     return store.read_published(spark, root, "base", "base")
 
 
+class Lookup:
+    """A static table pinned in buckets of its key, for look-ups by micro-batches."""
+
+    BUCKETS = 256
+
+    def __init__(self, df: DataFrame, key: str, root: str):
+        self.key = key
+        self.bucket = F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(self.BUCKETS)).cast("int")
+        spark = df.sparkSession
+        if store.latest_version(spark, root) is None:
+            dealt = df.withColumn("_bucket", self.bucket).repartition("_bucket")
+            store.publish(spark, root, {"base": dealt}, version="base", partition_by={"base": ["_bucket"]})
+        self.table = store.read_published(spark, root, "base", "base")
+
+    def touched_by(self, rows: DataFrame) -> DataFrame:
+        """The buckets that hold keys of ``rows``; files of others are not read."""
+        touched = [r[0] for r in rows.select(self.bucket.alias("bucket")).distinct().collect()]  # at most BUCKETS
+        return self.table.filter(F.col("_bucket").isin(touched)).drop("_bucket")
+
+
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -124,80 +151,83 @@ def _finish(writer: DataStreamWriter, spark: SparkSession, checkpoint: str) -> N
         spark.conf.set(STATE_STORE, before)
 
 
-def _run(frame: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None], mode: str = "update") -> None:
-    _finish(frame.writeStream.outputMode(mode).foreachBatch(sink), frame.sparkSession, checkpoint)
+def _run(frame: DataFrame, checkpoint: str, write: Callable[[DataFrame, int], None], mode: str = "append") -> None:
+    def write_once(batch: DataFrame, batch_id: int) -> None:
+        held = batch.persist(StorageLevel.DISK_ONLY)  # read for its buckets, then for its rows
+        try:
+            write(held, batch_id)
+        finally:
+            held.unpersist()
+
+    _finish(frame.writeStream.outputMode(mode).foreachBatch(write_once), frame.sparkSession, checkpoint)
+
+
+def _run_deltas(feed: DataFrame, checkpoint: str, deltas: Callable[[DataFrame], DataFrame], sink: KeyedSink) -> None:
+    """Write the ``deltas`` of every micro-batch of distinct change records, then compact the sink."""
+    _run(feed.dropDuplicates(["change_id"]), checkpoint, lambda batch, batch_id: sink.write(deltas(batch), batch_id))
+    sink.compact(feed.sparkSession)
 
 
 # --------------------------------------------------------------------------
 # Running figures
 
 
+def _settled(current: DataFrame, root: str) -> DataFrame:
+    """Publish the maintained table as a new version and read it back."""
+    spark = current.sparkSession
+    return store.read_published(spark, root, "current", store.publish(spark, root, {"current": current}))
+
+
+def _positive_images(batch: DataFrame) -> DataFrame:
+    return changes.signed_images(batch).filter(F.col("quantity") > 0)
+
+
 def stream_inventory(
     feed: DataFrame, products: DataFrame, orderlines: DataFrame, orders: DataFrame, sink_root: str, checkpoint: str
 ) -> DataFrame:
     """Units sold and stock kept current from a stream of line changes."""
-    base = pinned(
-        derive.product_inventory(products, orderlines, orders).join(
-            products.select("productid", "opening_stock"), "productid"
-        ),
-        f"{sink_root}/base",
-    )
-    images = changes.signed_images(feed.dropDuplicates(["change_id"])).filter(F.col("quantity") > 0)
-    deltas = (
-        images.join(orders.select("orderid").distinct(), "orderid", "left_semi")
-        .groupBy("productid")
-        .agg(F.sum(F.col("sign") * F.col("quantity").cast("long")).alias("delta"))
-    )
-    sink = KeyedSink(f"{sink_root}/rows", ["productid"])
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = base.join(batch, "productid").select(
-            "productid",
-            (F.col("total_sale") + F.col("delta")).alias("total_sale"),
-            (F.col("opening_stock") - F.col("total_sale") - F.col("delta")).alias("stock"),
+    base = pinned(derive.product_inventory(products, orderlines, orders), f"{sink_root}/base")
+    known = Lookup(orders.select("orderid").distinct(), "orderid", f"{sink_root}/orders")
+
+    def deltas(batch: DataFrame) -> DataFrame:
+        images = _positive_images(batch)
+        return (
+            images.join(known.touched_by(images), "orderid", "left_semi")
+            .groupBy("productid")
+            .agg(F.sum(F.col("sign") * F.col("quantity").cast("long")).alias("delta"))
         )
-        sink.write(rows, batch_id)
-
-    _run(deltas, checkpoint, upsert)
-    current = sink.current(feed.sparkSession, "productid bigint, total_sale bigint, stock bigint")
-    return _overlay(base.select("productid", "total_sale", "stock"), current, "productid")
 
-
-def _overlay(base: DataFrame, current: DataFrame, key: str) -> DataFrame:
-    """Rows of ``current`` replace the base rows of the same key."""
-    return base.join(current.select(key), key, "left_anti").unionByName(current.select(*base.columns))
+    sink = KeyedSink(f"{sink_root}/rows", ["productid"], add=True)
+    _run_deltas(feed, checkpoint, deltas, sink)
+    moved = sink.current(feed.sparkSession, "productid bigint, delta bigint").withColumn("taken", -F.col("delta"))
+    current = changes.with_deltas(base, moved, "productid", {"total_sale": "delta", "stock": "taken"})
+    return _settled(current, f"{sink_root}/current")
 
 
 def stream_order_totals(
     feed: DataFrame, products: DataFrame, orderlines: DataFrame, orders: DataFrame, sink_root: str, checkpoint: str
 ) -> DataFrame:
     """Order totals and line counts kept current from a stream of line changes."""
-    base = pinned(
-        derive.order_totals(orders, orderlines, products).select("orderid", "order_price", "order_count"),
-        f"{sink_root}/base",
-    )
-    images = changes.signed_images(feed.dropDuplicates(["change_id"])).filter(F.col("quantity") > 0)
-    deltas = (
-        images.join(derive.product_prices(products), "productid")
-        .groupBy("orderid")
-        .agg(
-            F.sum(F.col("sign") * F.col("quantity").cast("long") * F.col("product_price")).alias("price_delta"),
-            F.sum(F.col("sign").cast("long")).alias("count_delta"),
-        )
-    )
-    sink = KeyedSink(f"{sink_root}/rows", ["orderid"])
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = base.join(batch, "orderid").select(
-            "orderid",
-            (F.col("order_price") + F.col("price_delta")).alias("order_price"),
-            (F.col("order_count") + F.col("count_delta")).alias("order_count"),
+    totals = derive.order_totals(orders, orderlines, products).select("orderid", "order_price", "order_count")
+    base = pinned(totals, f"{sink_root}/base")
+    prices = Lookup(derive.product_prices(products), "productid", f"{sink_root}/prices")
+
+    def deltas(batch: DataFrame) -> DataFrame:
+        images = _positive_images(batch)
+        return (
+            images.join(prices.touched_by(images), "productid")
+            .groupBy("orderid")
+            .agg(
+                F.sum(F.col("sign") * F.col("quantity").cast("long") * F.col("product_price")).alias("price_delta"),
+                F.sum(F.col("sign").cast("long")).alias("count_delta"),
+            )
         )
-        sink.write(rows, batch_id)
 
-    _run(deltas, checkpoint, upsert)
-    current = sink.current(feed.sparkSession, "orderid bigint, order_price bigint, order_count bigint")
-    return _overlay(base, current, "orderid")
+    sink = KeyedSink(f"{sink_root}/rows", ["orderid"], add=True)
+    _run_deltas(feed, checkpoint, deltas, sink)
+    moved = sink.current(feed.sparkSession, "orderid bigint, price_delta bigint, count_delta bigint")
+    current = changes.with_deltas(base, moved, "orderid", {"order_price": "price_delta", "order_count": "count_delta"})
+    return _settled(current, f"{sink_root}/current")
 
 
 def stream_cart_counts(
@@ -205,23 +235,20 @@ def stream_cart_counts(
 ) -> DataFrame:
     """Cart line counts kept current from a stream of cart changes."""
     base = pinned(derive.cart_counts(customers, cartlines, products), f"{sink_root}/base")
-    images = changes.signed_images(feed.dropDuplicates(["change_id"])).filter(F.col("quantity") > 0)
-    deltas = (
-        images.join(products.select("productid").distinct(), "productid", "left_semi")
-        .groupBy("customerid")
-        .agg(F.sum(F.col("sign").cast("long")).alias("delta"))
-    )
-    sink = KeyedSink(f"{sink_root}/rows", ["customerid"])
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = base.join(batch, "customerid").select(
-            "customerid", (F.col("cart_count") + F.col("delta")).alias("cart_count")
+    known = Lookup(products.select("productid").distinct(), "productid", f"{sink_root}/products")
+
+    def deltas(batch: DataFrame) -> DataFrame:
+        images = _positive_images(batch)
+        return (
+            images.join(known.touched_by(images), "productid", "left_semi")
+            .groupBy("customerid")
+            .agg(F.sum(F.col("sign").cast("long")).alias("delta"))
         )
-        sink.write(rows, batch_id)
 
-    _run(deltas, checkpoint, upsert)
-    current = sink.current(feed.sparkSession, "customerid bigint, cart_count bigint")
-    return _overlay(base, current, "customerid")
+    sink = KeyedSink(f"{sink_root}/rows", ["customerid"], add=True)
+    _run_deltas(feed, checkpoint, deltas, sink)
+    moved = sink.current(feed.sparkSession, "customerid bigint, delta bigint")
+    return _settled(changes.with_deltas(base, moved, "customerid", {"cart_count": "delta"}), f"{sink_root}/current")
 
 
 def stream_total_paid(
@@ -233,45 +260,23 @@ def stream_total_paid(
     sink_root: str,
     checkpoint: str,
 ) -> DataFrame:
-    """Credits per customer for every move into delivered, kept current from
-    the order feed; the sink also carries the credited ``total_paid``."""
-    totals = pinned(derive.order_totals(orders, orderlines, products), f"{sink_root}/totals")
+    """Credits per customer for every move into delivered, kept current from the
+    order feed.  The credited ``total_paid`` of all customers is published at ``{sink_root}/current``."""
+    spark = feed.sparkSession
+    priced = derive.order_totals(orders, orderlines, products)
+    totals = Lookup(priced.select("orderid", "order_price"), "orderid", f"{sink_root}/totals")
     paid = pinned(derive.customer_total_paid(customers, orders, orderlines, products), f"{sink_root}/paid")
-    # The transition test is stateless, so only credit records reach the
-    # de-duplication state.
-    moves = (
-        feed.filter(
-            (F.col("op") == "U")
-            & F.col("old").isNotNull()
-            & F.col("new").isNotNull()
-            & (F.col("new.order_status") == schema.DELIVERED)
-            & ~F.col("old.order_status").eqNullSafe(F.lit(schema.DELIVERED))
-        )
-        .dropDuplicates(["change_id"])
-        .select(F.col("old.orderid").alias("orderid"), F.col("old.customerid").alias("customerid"))
-        .filter(F.col("customerid").isNotNull())
-        .join(totals.select("orderid", "order_price"), "orderid", "left")
-        .groupBy("customerid")
-        .agg(
-            F.sum(F.coalesce(F.col("order_price"), F.lit(0).cast("long"))).alias("credited"),
-            F.count(F.lit(1)).alias("moves"),
-        )
-    )
-    sink = KeyedSink(f"{sink_root}/rows", ["customerid"])
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.join(paid, "customerid", "left").select(
-            "customerid",
-            "credited",
-            "moves",
-            (F.coalesce(F.col("total_paid"), F.lit(0).cast("long")) + F.col("credited")).alias("total_paid"),
-        )
-        sink.write(rows, batch_id)
 
-    _run(moves, checkpoint, upsert)
-    return sink.current(
-        feed.sparkSession, "customerid bigint, credited bigint, moves bigint, total_paid bigint"
-    ).select("customerid", "credited", "moves")
+    def credits(batch: DataFrame) -> DataFrame:
+        moves = changes.delivery_moves(batch)
+        return changes.credits_by_customer(changes.priced_delivery_moves(batch, totals.touched_by(moves)))
+
+    sink = KeyedSink(f"{sink_root}/rows", ["customerid"], add=True)
+    # Only updates can be credited, so no other record reaches the state of seen ids.
+    _run_deltas(feed.filter(F.col("op") == "U"), checkpoint, credits, sink)
+    credited = sink.current(spark, "customerid bigint, credited bigint, moves bigint")
+    _settled(changes.credit_total_paid(paid, credited), f"{sink_root}/current")
+    return credited
 
 
 # --------------------------------------------------------------------------
@@ -289,7 +294,8 @@ def stream_order_feed_merge(feed: DataFrame, orders: DataFrame, sink_root: str,
         .select("orderid", F.col("_w.image").alias("image"))
     )
     sink = KeyedSink(sink_root, ["orderid"])
-    _run(decided, checkpoint, sink.write)
+    _run(decided, checkpoint, sink.write, mode="update")
+    sink.compact(feed.sparkSession)
     current = sink.current(feed.sparkSession, f"orderid bigint, image {schema.ORDERS.simpleString()}")
     snapshot = derive.distinct_orders(orders).select(*derive.ORDER_COLUMNS)
     kept = snapshot.join(current.select("orderid"), "orderid", "left_anti")
@@ -321,7 +327,8 @@ def stream_line_snapshot(feed: DataFrame, orderlines: DataFrame, sink_root: str,
         .select(*keys, F.col("_w.from_new").alias("from_new"), F.col("_w.image").alias("image"))
     )
     sink = KeyedSink(sink_root, keys)
-    _run(decided, checkpoint, sink.write)
+    _run(decided, checkpoint, sink.write, mode="update")
+    sink.compact(feed.sparkSession)
     current = sink.current(
         feed.sparkSession, f"orderid bigint, productid bigint, from_new int, image {schema.ORDERLINES.simpleString()}"
     )
@@ -360,14 +367,14 @@ def stream_verified_feedback(
     purchases; kept reviews and rejected ones go to separate tables, each
     micro-batch published once under its batch id."""
     cols = [f.name for f in schema.FEEDBACK.fields]
-    bought = pinned(derive.purchases(orders, orderlines), f"{sink_root}-purchases")
+    bought = Lookup(derive.purchases(orders, orderlines), "customerid", f"{sink_root}-purchases")
     # The state keeps a digest of every review seen, not its text.
     digest = F.sha2(F.to_json(F.struct(*cols)), 256)
     once = feed.select(*cols, digest.alias("_digest")).dropDuplicates(["_digest"]).drop("_digest")
-    judged = once.join(bought, ["customerid", "productid"], "left")
     spark = feed.sparkSession
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
+    def publish(reviews: DataFrame, batch_id: int) -> None:
+        batch = reviews.join(bought.touched_by(reviews), ["customerid", "productid"], "left")
         store.publish(
             spark,
             sink_root,
@@ -378,7 +385,7 @@ def stream_verified_feedback(
             version=f"{batch_id:012d}",
         )
 
-    _run(judged, checkpoint, publish, mode="append")
+    _run(once, checkpoint, publish)
     commits = store.committed_versions(spark, sink_root)
     if commits is None:
         return spark.createDataFrame([], f"{schema.FEEDBACK.simpleString()[7:-1]}, purchased_date date")

@@ -99,7 +99,27 @@ def test_keyed_sink_compaction_keeps_the_latest_row_per_key(spark, tmp_path):
         sink.write(spark.createDataFrame(data, empty), batch)
         for k, v in data:
             want[k] = v
+        sink.compact(spark)
         got = {r["k"]: r["v"] for r in sink.current(spark, empty).collect()}
         assert got == want
     versions = {r["version"] for r in store.committed_versions(spark, sink.root).collect()}
     assert any(v.endswith(feeds.KeyedSink.COMPACTED) for v in versions)
+
+
+def test_adding_sink_sums_over_batches_and_compactions(spark, tmp_path):
+    sink = feeds.KeyedSink(str(tmp_path / "sink"), ["k"], add=True, compact_every=2)
+    for batch in range(5):
+        sink.write(spark.createDataFrame([(1, batch), (batch, 10)], "k bigint, v bigint"), batch)
+        sink.write(spark.createDataFrame([(1, 999)], "k bigint, v bigint"), batch)  # a batch is written once
+        sink.compact(spark)
+    assert {r["k"]: r["v"] for r in sink.current(spark, "k bigint, v bigint").collect()} == {0: 10, 1: 20, 2: 10, 3: 10, 4: 10}
+
+
+def test_a_lookup_reads_only_touched_buckets(spark, tmp_path):
+    table = spark.range(5_000).withColumnRenamed("id", "k").withColumn("v", F.col("k") * 2)
+    lookup = feeds.Lookup(table, "k", str(tmp_path / "base"))
+    keys = spark.createDataFrame([(7,), (7,), (4_999,), (None,)], "k bigint")
+    touched = lookup.touched_by(keys)
+    assert {(r["k"], r["v"]) for r in keys.join(touched, "k").collect()} == {(7, 14), (4_999, 9_998)}
+    assert touched.select(F.input_file_name()).distinct().count() <= 3
+    assert "PartitionFilters: [_bucket" in touched._jdf.queryExecution().executedPlan().toString()
