@@ -211,14 +211,44 @@ def test_token_blocks_and_files_round_trip(odd, none, spark, tmp_path):
 
 
 def test_fingerprints_recover_the_changed_pieces(spark):
-    texts = [(sentence(i, 400), sentence(i, 300) + " " + sentence(99, 90)) for i in range(8)] + [("", None), ("same", "same"), (sentence(1, 9000), "x")]
+    texts = [(sentence(i, 400), sentence(i, 300) + " " + sentence(99, 90)) for i in range(8)]
+    texts += [("", None), ("same", "same"), (sentence(1, 9000), "x"), (sentence(2, 3000), sentence(3, 500))]
     df = spark.createDataFrame(texts, "a string, b string").select(fingerprints.digests(F.col("a")).alias("a"), fingerprints.digests(F.col("b")).alias("b"))
+    for side in "ab":
+        df = df.withColumn(f"{side}_cells", fingerprints.cells(F.col(side)))
     for r in fingerprints.compare(df, "a", "b", "near").collect():
         a, b = set(r["a"]), set(r["b"])
-        assert set(r["near_changes"]) == a ^ b
+        assert sorted(r["near_changes"]) == sorted(a ^ b)
         assert r["near"] == pytest.approx(len(a & b) / len(a | b) if a | b else 1.0)
 
 
+def test_stored_fingerprints_are_enough_to_compare_versions(spark):
+    long = sentence(5, 400)
+    words = long.split()
+    texts = [
+        ("first", long, "new " + long),
+        ("middle", long, " ".join([*words[:200], "new", *words[200:]])),
+        ("last", long, long + " new"),
+        ("grown", long, long + " " + sentence(6, 40)),
+        ("same", long, long),
+        ("empty", None, ""),
+        ("other", long, sentence(7, 400)),
+    ]
+    df = spark.createDataFrame(texts, "name string, a string, b string")
+    for side in "ab":
+        df = df.withColumn(side, fingerprints.digests(F.col(side)))
+        df = df.withColumn(f"{side}_stored", fingerprints.packed(fingerprints.cells(F.col(side))))
+    df = df.withColumn("near", fingerprints.likeness(F.col("a_stored"), F.col("b_stored")))
+    near = {}
+    for r in df.collect():
+        a, b = set(r["a"]), set(r["b"])
+        near[r["name"]] = r["near"]
+        assert r["near"] is None or r["near"] == pytest.approx(len(a & b) / len(a | b) if a | b else 1.0)
+    assert near.pop("other") is None
+    assert near["same"] == near["empty"] == 1.0
+    assert min(near.values()) > 0.8
+
+
 def test_url_rules_and_model(spark):
     rows = [(i, f"https://good{i}.org/news/{i}", "allow") for i in range(60)]
     rows += [(i, f"https://a{i}.Example.org/es/casino/{i}?q", "block") for i in range(60)]
