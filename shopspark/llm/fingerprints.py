@@ -10,8 +10,8 @@ single digest reveals it; taking that digest out of its other cells reveals more
 until the sketch is empty and all differences are known.
 
 Long texts have several small sketches, each for a part of the digests, so the
-work per piece stays the same.  Four of them folded together are the sketch of
-all their digests, which makes fingerprints of different sizes comparable.
+work per piece stays the same.  Folded together they are the sketch of all
+their digests, which makes fingerprints of different sizes comparable.
 
 ``changes`` and ``likeness`` need nothing but two stored fingerprints, and give
 null where the texts differ too much for their size.  ``compare`` starts with the
@@ -28,6 +28,7 @@ pieces repeated within a text count once; spaces between words don't count.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +39,7 @@ WORDS = 8  # a power of two
 REGIONS = 3
 CELLS = 8  # per region
 PIECES = 16  # at most about so many digests share a sketch
-FAN = 4
+FAN = 2
 TRIES = 8
 _PEELS = 12
 _CHECK = (1 << 24) - 1
@@ -74,17 +75,17 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _split(values: Column, level: Column) -> list[Column]:
-    """Digests dealt out by two of their bits, other ones at every level."""
+    """Digests dealt out by one of their bits, another one at every level."""
 
     def dealt(i: int) -> Column:
-        return F.filter(values, lambda v: F.call_function("shiftright", v, 24 + 2 * level).bitwiseAND(F.lit(FAN - 1).cast("long")) == i)
+        return F.filter(values, lambda v: F.call_function("shiftright", v, 24 + level).bitwiseAND(F.lit(FAN - 1).cast("long")) == i)
 
     return [dealt(i) for i in range(FAN)]
 
 
 def _levels(n: Column) -> Column:
     """How often the digests of a text of ``n`` pieces are dealt out."""
-    return F.ceil(F.log2(F.greatest(n, F.lit(PIECES)) / PIECES) / 2).cast("int")
+    return F.ceil(F.log2(F.greatest(n, F.lit(PIECES)) / PIECES)).cast("int")
 
 
 def parts(values: Column, levels: Column) -> Column:
@@ -100,21 +101,17 @@ def _combine(cells: Column, values: Column, seed: Column) -> Column:
     """``cells`` with every value combined into its cell of each region."""
 
     def placed(v: Column) -> Column:
-        return _let(
-            F.xxhash64(v, seed),
-            lambda h: F.struct(
-                v.alias("v"),
-                *[(F.shiftright(h, 8 * r).bitwiseAND(F.lit(CELLS - 1).cast("long")).cast("int") + CELLS * r).alias(f"at{r}") for r in range(REGIONS)],
-            ),
-        )
+        def marks(h: Column) -> Column:
+            bits = [F.call_function("shiftleft", F.lit(1 << CELLS * r), F.shiftright(h, 8 * r).bitwiseAND(F.lit(CELLS - 1).cast("long")).cast("int")) for r in range(REGIONS)]
+            return F.struct(v.alias("v"), reduce(Column.bitwiseOR, bits).alias("marks"))
+
+        return _let(F.xxhash64(v, seed), marks)
 
     def put(held: Column, p: Column) -> Column:
-        pieces, start = [], F.lit(1)
-        for r in range(REGIONS):
-            at = p[f"at{r}"]
-            pieces += [F.slice(held, start, at + 1 - start), F.array(F.get(held, at).bitwiseXOR(p["v"]))]
-            start = at + 2
-        return F.concat(*pieces, F.slice(held, start, F.lit(CELLS * REGIONS)))
+        def cell(c: Column, i: Column) -> Column:
+            return F.when(F.call_function("getbit", p["marks"], i) == 1, c.bitwiseXOR(p["v"])).otherwise(c)
+
+        return F.transform(held, cell)
 
     return F.aggregate(F.transform(values, placed), cells, put)
 
@@ -221,7 +218,8 @@ def _retried(a: Column, b: Column, levels: Column, tried: Column) -> Column:
 
     def attempt(s: Column, k: Column) -> Column:
         def tell(p: Column) -> Column:
-            return F.struct(p["a"].alias("a"), p["b"].alias("b"), peel(subtract(sketch(p["a"], k), sketch(p["b"], k)), k).alias("found"))
+            # Both versions combined into one sketch: the same cells as the difference of two.
+            return F.struct(p["a"].alias("a"), p["b"].alias("b"), peel(sketch(F.concat(p["a"], p["b"]), k), k).alias("found"))
 
         def sort_out(told: Column) -> Column:
             failed = F.filter(told, lambda p: p["found"].isNull())
