@@ -9,7 +9,7 @@ product feed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopspark.functions.expressions import sale_price
@@ -96,3 +96,59 @@ def order_totals_at_change_time_prices(
     return with_deltas(
         base, deltas, "orderid", {"order_price": "price_delta", "order_count": "count_delta"}
     ).select("orderid", "order_price", "order_count")
+
+
+def product_versions(products: DataFrame, product_changes: DataFrame) -> DataFrame:
+    """Every version of each product with the period it was in force, from
+    ``valid_from`` (null: from the start) up to, not including, ``valid_to``
+    (null: still in force)."""
+    first = products.select("productid", F.lit(None).cast("timestamp").alias("valid_from"), F.lit(None).cast("long").alias("seq"),
+                            F.lit(None).cast(product_changes.schema["change_id"].dataType).alias("change_id"),
+                            "categoryid", sale_price().alias("product_price"), F.lit(False).alias("removed"))
+    later = distinct_changes(product_changes).select(
+        F.when(F.col("new").isNotNull(), F.col("new.productid")).otherwise(F.col("old.productid")).alias("productid"),
+        F.col("ts").alias("valid_from"),
+        "seq",
+        "change_id",
+        F.col("new.categoryid").alias("categoryid"),
+        sale_price("new.original_price", "new.discount").alias("product_price"),
+        F.col("new").isNull().alias("removed"),
+    )
+    in_order = Window.partitionBy("productid").orderBy("valid_from", "seq", "change_id")
+    return (
+        first.unionByName(later)
+        .withColumn("valid_to", F.lead("valid_from").over(in_order))
+        .filter("NOT removed")
+        .select("productid", "valid_from", "valid_to", "categoryid", "product_price")
+    )
+
+
+def priced_sales(dated_lines: DataFrame, versions: DataFrame) -> DataFrame:
+    """Distinct lines with a positive quantity, at the price in force at 00:00 UTC
+    on their order day; null without a version in force.
+
+    Prices are looked up once per product and day with sales, so a best seller's
+    lines are never lined up with its versions."""
+
+    def first_day(ts: str) -> Column:
+        return F.date_from_unix_date(F.ceil(F.unix_micros(ts) / 86_400_000_000).cast("int"))
+
+    sales = dated_lines.filter("quantity > 0").distinct()
+    periods = versions.select(
+        "productid",
+        F.coalesce(first_day("valid_from"), F.to_date(F.lit("0001-01-01"))).alias("order_date"),
+        F.struct(first_day("valid_to").alias("until"), "categoryid", "product_price").alias("version"),
+    ).filter("version.until IS NULL OR order_date < version.until")
+    wanted = sales.select("productid", "order_date").distinct().withColumn("wanted", F.lit(True))
+    so_far = Window.partitionBy("productid").orderBy("order_date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    in_force = F.col("version.until").isNull() | (F.col("order_date") < F.col("version.until"))
+    prices = (
+        wanted.unionByName(periods, allowMissingColumns=True)
+        .withColumn("version", F.last("version", ignorenulls=True).over(so_far))
+        .filter(F.col("wanted") & F.col("version").isNotNull() & in_force)
+        .select("productid", "order_date", "version.categoryid", "version.product_price")
+    )
+    return sales.join(prices, ["productid", "order_date"], "left").select(
+        "line_id", "orderid", "productid", "order_date", "quantity", "categoryid", "product_price",
+        (F.col("quantity").cast("long") * F.col("product_price")).alias("amount"),
+    )

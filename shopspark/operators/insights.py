@@ -6,13 +6,13 @@ joined to them, so a best seller costs no more than any other product.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopspark.functions.expressions import month_start, sale_price, utc_day
 from shopspark.operators.changes import distinct_changes
-from shopspark.operators.derive import FEEDBACK_COLUMNS, catalog, distinct_orders, positive_lines, valid_lines
-from shopspark.schema import DELIVERED
+from shopspark.operators.derive import FEEDBACK_COLUMNS, catalog, distinct_orders, order_totals, positive_lines, valid_lines
+from shopspark.schema import DELIVERED, OPEN_STATUSES
 from shopspark.sources.tables import Shop
 
 
@@ -162,3 +162,53 @@ def category_margins(shop: Shop) -> DataFrame:
         )
         .withColumn("margin", F.col("revenue") - F.col("cost"))
     )
+
+
+def customer_retention(shop: Shop) -> DataFrame:
+    """How many customers won in a month order again in each later month, and for
+    how much.  Guest orders are left out."""
+    monthly = (
+        order_totals(shop.orders, shop.orderlines, shop.products)
+        .filter(F.col("customerid").isNotNull())
+        .groupBy("customerid", month_start().alias("month"))
+        .agg(F.sum("order_price").alias("value"))
+    )
+    won = monthly.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customerid")))
+    later = F.months_between("month", "cohort_month").cast("int")
+    counted = won.groupBy("cohort_month", later.alias("months_after")).agg(F.count("*").alias("customers"), F.sum("value").alias("value"))
+    # Everyone of a cohort orders in its first month.
+    sizes = F.max(F.when(F.col("months_after") == 0, F.col("customers"))).over(Window.partitionBy("cohort_month"))
+    return counted.withColumn("cohort_size", sizes).select(
+        "cohort_month", "months_after", "cohort_size", "customers", (F.col("customers") / F.col("cohort_size")).alias("retained"), "value"
+    )
+
+
+def backorders(shop: Shop) -> DataFrame:
+    """Open order lines that the stock can't serve, earliest orders served first.
+
+    Units asked for are summed by day before lines are lined up within a day, so
+    a best seller's lines are never ordered in one task."""
+    orders = distinct_orders(shop.orders).select("orderid", "customerid", "order_date", F.col("order_status").isin(*OPEN_STATUSES).alias("is_open"))
+    stocked = shop.products.filter(F.col("opening_stock").isNotNull()).select("productid", F.col("opening_stock").cast("long").alias("opening_stock"))
+    lines = positive_lines(shop.orderlines).join(orders, "orderid").withColumn("is_open", F.coalesce("is_open", F.lit(False)))
+    units = F.col("quantity").cast("long")
+    days = lines.groupBy("productid", "order_date").agg(
+        F.sum(F.when(F.col("is_open"), units).otherwise(0)).alias("asked"), F.sum(F.when(F.col("is_open"), 0).otherwise(units)).alias("taken")
+    )
+    product = Window.partitionBy("productid")
+    before = product.orderBy("order_date").rowsBetween(Window.unboundedPreceding, -1)
+    left = (
+        days.withColumn("taken", F.sum("taken").over(product))
+        .withColumn("asked_before", F.coalesce(F.sum("asked").over(before), F.lit(0)))
+        .join(stocked, "productid")
+        .select("productid", "order_date", (F.greatest(F.col("opening_stock") - F.col("taken"), F.lit(0)) - F.col("asked_before")).alias("left"))
+    )
+    in_day = Window.partitionBy("productid", "order_date").orderBy("orderid", "quantity").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        lines.filter("is_open")
+        .withColumn("asked", F.sum(units).over(in_day))
+        .join(left, ["productid", "order_date"])
+        .withColumn("short_units", F.least(units, F.col("asked") - F.col("left")))
+        .filter("short_units > 0")
+        .select("orderid", "productid", "quantity", "customerid", "order_date", "short_units")
+    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopspark.operators import insights
+from shopspark.plans.derived import ORDER_TOTALS_SQL
 from shopspark.sources.tables import load_feed, load_shop, load_table
 
 
@@ -43,6 +44,16 @@ def monthly_category_margin(spark: SparkSession, root: str) -> DataFrame:
     return insights.category_margins(load_shop(spark, root))
 
 
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Customers won in each month who order again in later months."""
+    return insights.customer_retention(load_shop(spark, root))
+
+
+def backorder_list(spark: SparkSession, root: str) -> DataFrame:
+    """Open order lines that wait for stock."""
+    return insights.backorders(load_shop(spark, root))
+
+
 # Reference SQL (DuckDB dialect).
 
 _LINES = "SELECT DISTINCT * FROM orderlines WHERE quantity > 0 AND orderid IN (SELECT orderid FROM shop_orders)"
@@ -118,3 +129,25 @@ SELECT month, categoryid, CAST(SUM(quantity) AS BIGINT) AS units, CAST(SUM(reven
        CAST(SUM(cost) AS BIGINT) AS cost, CAST(SUM(revenue) - SUM(cost) AS BIGINT) AS margin
 FROM t GROUP BY month, categoryid
 """
+
+CUSTOMER_RETENTION_SQL = f"""
+WITH t AS (SELECT *, date_trunc('month', order_date)::DATE AS month FROM ({ORDER_TOTALS_SQL}) WHERE customerid IS NOT NULL),
+c AS (SELECT customerid, MIN(month) AS cohort_month FROM t GROUP BY customerid),
+n AS (SELECT cohort_month, COUNT(*) AS cohort_size FROM c GROUP BY cohort_month)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_after, cohort_size,
+       COUNT(DISTINCT customerid) AS customers, COUNT(DISTINCT customerid) / cohort_size::DOUBLE AS retained,
+       CAST(SUM(order_price) AS BIGINT) AS value
+FROM t JOIN c USING (customerid) JOIN n USING (cohort_month)
+GROUP BY cohort_month, month, cohort_size
+"""
+
+BACKORDER_LIST_SQL = f"""
+WITH l AS (SELECT v.*, o.customerid, o.order_date, COALESCE(o.order_status IN ('new order', 'order placed'), FALSE) AS is_open
+           FROM ({_LINES}) v JOIN (SELECT DISTINCT * FROM shop_orders) o USING (orderid)),
+s AS (SELECT p.productid, GREATEST(opening_stock - COALESCE(SUM(quantity) FILTER (NOT is_open), 0), 0) AS free
+      FROM products p LEFT JOIN l USING (productid) WHERE opening_stock IS NOT NULL GROUP BY p.productid, opening_stock),
+r AS (SELECT l.*, free, SUM(quantity) OVER (PARTITION BY productid ORDER BY order_date, orderid, quantity ROWS UNBOUNDED PRECEDING) AS asked
+      FROM l JOIN s USING (productid) WHERE is_open)
+SELECT orderid, productid, quantity, customerid, order_date, CAST(LEAST(quantity, asked - free) AS BIGINT) AS short_units
+FROM r WHERE asked > free
+"""

@@ -188,6 +188,7 @@ ORDER_STATUSES = ("new order", "order placed", "in transit", "delivered")
 PAYMENT_METHODS = ("COD", "bank transfer")
 MEDIA_KINDS = ("image", "video")
 DELIVERED = "delivered"
+OPEN_STATUSES = ("new order", "order placed")
 
 # Foreign keys: (child table, column, parent table, parent column).
 FOREIGN_KEYS: tuple[tuple[str, str, str, str], ...] = (
