@@ -212,3 +212,27 @@ def backorders(shop: Shop) -> DataFrame:
         .filter("short_units > 0")
         .select("orderid", "productid", "quantity", "customerid", "order_date", "short_units")
     )
+
+
+def demand_forecast(dated_lines: DataFrame, products: DataFrame, first_day: str, weeks: int = 24, recent_weeks: int = 8) -> DataFrame:
+    """Units of each product expected to be ordered in the four weeks from ``first_day``.
+
+    The shop's demand of the last ``recent_weeks`` carries on, shared out by what
+    each product sold over ``weeks``, which few sales a week blur less.  A line
+    counts with at most twice the units that 99 of 100 lines stay within, so that
+    rare bulk orders don't repeat.  Nothing from ``first_day`` on is read."""
+    day = F.lit(first_day).cast("date")
+    past = (
+        dated_lines.filter((F.col("order_date") < day) & (F.col("order_date") >= F.date_sub(day, 7 * weeks)) & (F.col("quantity") > 0))
+        .distinct()
+        .join(products.select("productid"), "productid", "left_semi")
+    )
+    most = past.agg(2 * F.percentile("quantity", F.lit(0.99))).scalar()
+    is_recent = F.col("order_date") >= F.date_sub(day, 7 * recent_weeks)
+    sold = past.withColumn("units", F.least(F.col("quantity").cast("double"), most)).groupBy("productid").agg(
+        F.sum("units").alias("units"), F.coalesce(F.sum(F.when(is_recent, F.col("units"))), F.lit(0.0)).alias("recent_units")
+    )
+    rate = sold.agg(F.sum("recent_units") * 4 / recent_weeks / F.sum("units")).scalar()
+    return products.select("productid").join(sold, "productid", "left").select(
+        "productid", F.coalesce(F.col("units") * rate, F.lit(0.0)).alias("expected_units")
+    )

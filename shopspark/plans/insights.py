@@ -54,6 +54,11 @@ def backorder_list(spark: SparkSession, root: str) -> DataFrame:
     return insights.backorders(load_shop(spark, root))
 
 
+def demand_forecast(spark: SparkSession, root: str, first_day: str = "2025-02-03") -> DataFrame:
+    """Units of each product to have in stock for the next four weeks."""
+    return insights.demand_forecast(load_table(spark, root, "dated_lines"), load_shop(spark, root).products, first_day)
+
+
 # Reference SQL (DuckDB dialect).
 
 _LINES = "SELECT DISTINCT * FROM orderlines WHERE quantity > 0 AND orderid IN (SELECT orderid FROM shop_orders)"
