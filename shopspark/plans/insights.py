@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopspark.operators import insights
+from shopspark.operators import insights, recommendations
 from shopspark.plans.derived import ORDER_TOTALS_SQL
 from shopspark.sources.tables import load_feed, load_shop, load_table
 
@@ -59,6 +59,11 @@ def demand_forecast(spark: SparkSession, root: str, first_day: str = "2025-02-03
     return insights.demand_forecast(load_table(spark, root, "dated_lines"), load_shop(spark, root).products, first_day)
 
 
+def customer_recommendations(spark: SparkSession, root: str, before: str = "2024-07-01") -> DataFrame:
+    """Ten products for every customer that they haven't bought yet."""
+    return recommendations.recommend_products(load_shop(spark, root), before)
+
+
 # Reference SQL (DuckDB dialect).
 
 _LINES = "SELECT DISTINCT * FROM orderlines WHERE quantity > 0 AND orderid IN (SELECT orderid FROM shop_orders)"
@@ -156,3 +161,18 @@ r AS (SELECT l.*, free, SUM(quantity) OVER (PARTITION BY productid ORDER BY orde
 SELECT orderid, productid, quantity, customerid, order_date, CAST(LEAST(quantity, asked - free) AS BIGINT) AS short_units
 FROM r WHERE asked > free
 """
+
+# Compares every customer with every product, which the job avoids.
+CUSTOMER_RECOMMENDATIONS_SQL = """
+WITH b AS (SELECT DISTINCT o.customerid, p.productid, p.categoryid
+           FROM orderlines l JOIN shop_orders o ON o.orderid = l.orderid JOIN products p ON p.productid = l.productid
+           WHERE l.quantity > 0 AND o.customerid IS NOT NULL AND o.order_date < DATE '2024-07-01'),
+c AS (SELECT customerid, COUNT(*) AS n FROM b GROUP BY customerid),
+t AS (SELECT customerid, categoryid, COUNT(*) AS n FROM b GROUP BY customerid, categoryid),
+p AS (SELECT productid, categoryid, (SELECT COUNT(*) FROM b WHERE b.productid = products.productid) AS buyers FROM products),
+s AS (SELECT c.customerid, p.productid, p.buyers * (1 + 0.5 * (COALESCE(t.n, 0) / c.n)) AS score
+      FROM c CROSS JOIN p LEFT JOIN t ON t.customerid = c.customerid AND t.categoryid = p.categoryid
+      WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.customerid = c.customerid AND b.productid = p.productid))
+SELECT customerid, CAST(ROW_NUMBER() OVER (PARTITION BY customerid ORDER BY score DESC, productid) AS INTEGER) AS position, productid
+FROM s QUALIFY position <= 10
+"""

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopspark import schema
-from shopspark.operators import history, insights
+from shopspark.operators import history, insights, recommendations
 from shopspark.sources.tables import load_shop, load_table
 from tests.conftest import data_dir
 
@@ -67,3 +67,31 @@ def test_forecast_without_sales_is_zero(spark):
     lines = load_table(spark, folder, "dated_lines").limit(0)
     rows = insights.demand_forecast(lines, load_shop(spark, folder).products, "2025-02-03").collect()
     assert rows and all(r["expected_units"] == 0 for r in rows)
+
+
+def test_recommendations_catch_what_best_sellers_catch(spark):
+    shop, day = load_shop(spark, data_dir("sf0.01")), date(2024, 7, 1)
+    found = [tuple(r) for r in recommendations.recommend_products(shop, str(day)).collect()]
+    past = shop.with_tables(orders=shop.orders.filter(F.col("order_date") < day))
+    assert {tuple(r) for r in recommendations.recommend_products(past, str(day)).collect()} == set(found)
+
+    orders = shop.orders.filter("customerid IS NOT NULL").select("orderid", "customerid", "order_date")
+    sales = shop.orderlines.filter("quantity > 0").join(orders, "orderid").join(shop.products.select("productid"), "productid")
+    sales = sales.select("customerid", "productid", (F.col("order_date") < day).alias("past")).distinct().collect()
+    owned, later = {}, {(r["customerid"], r["productid"]) for r in sales if not r["past"]}
+    for r in sales:
+        if r["past"]:
+            owned.setdefault(r["customerid"], set()).add(r["productid"])
+    buyers = {r["productid"]: 0 for r in shop.products.select("productid").collect()}
+    for products in owned.values():
+        for p in products:
+            buyers[p] += 1
+    by_buyers = sorted(buyers, key=lambda p: (-buyers[p], p))
+
+    assert {c for c, _, _ in found} == set(owned)
+    assert not any(p in owned[c] for c, _, p in found)
+    assert len({(c, p) for c, _, p in found}) == sum(min(10, len(buyers) - len(products)) for products in owned.values())
+    best_sellers = {(c, p) for c, products in owned.items() for p in [p for p in by_buyers if p not in products][:10]}
+    hits = len(best_sellers & later)
+    assert hits >= 500
+    assert len({(c, p) for c, _, p in found} & later) >= 0.9 * hits
