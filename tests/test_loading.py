@@ -63,6 +63,40 @@ def test_refused_rows_refuse_those_that_refer_to_them(spark, small_shop, tmp_pat
     assert {r["productid"]: r["product_price"] for r in store.read_published(spark, out, "products").collect()} == {1: 900, 2: 1_800}
 
 
+def test_new_rows_join_a_shop_that_has_rows(spark, small_shop, tmp_path):
+    out = str(tmp_path)
+    rows = lambda data, columns: spark.createDataFrame(data, columns)
+    person = "first_name string, last_name string, address string, phone string, username string, password string, gender string"
+    first = {
+        "customers": rows([("C", "D", "Road 2", "7", "five", "x", "M"), ("E", "F", "Road 3", "8", "one", "x", "M")], person),
+        "categories": rows([("Audio",)], "category_name string"),
+        # Category 2, product 3 and order 31 are in this batch.
+        "products": rows([("P3", 2, 5_000, 10), ("P4", 3, 5_000, 10)], "product_name string, categoryid int, original_price long, import_price long"),
+        "shop_orders": rows([(5,), (6,)], "customerid long"),
+        "orderlines": rows([(31, 3, 1), (32, 3, 1), (10, 1, 9), (10, 3, 1)], "orderid long, productid long, quantity int"),
+        "feedback": rows([(1, 3, 4), (5, 1, 4)], "customerid long, productid long, rate int"),
+    }
+    counts = loading.insert_rows(spark, small_shop, first, out, "first", as_of=DAY).collect()
+    assert {r["table_name"]: (r["submitted"], r["stored"]) for r in counts} == {
+        "customers": (2, 1), "categories": (1, 1), "products": (2, 1), "shop_orders": (2, 1), "orderlines": (4, 2), "feedback": (2, 1),
+    }
+    refused = lambda name: {tuple(r[k] for k in schema.KEYS[name]): r["rules"] for r in store.read_published(spark, out, f"refused/{name}").collect()}
+    assert refused("customers") == {(6,): ["unique:username"]}
+    assert refused("products") == {(4,): ["fk:products.categoryid"]}
+    assert refused("shop_orders") == {(32,): ["fk:shop_orders.customerid"]}
+    assert refused("orderlines") == {(32, 3): ["fk:orderlines.orderid"], (10, 1): ["primary_key"]}
+    assert refused("feedback") == {(5, 1): ["no_purchase"]}
+    order = store.read_published(spark, out, "shop_orders").first()
+    assert (order["orderid"], order["order_date"], order["order_status"], order["payment_method"]) == (31, DAY, "new order", "bank transfer")
+
+    again = loading.insert_rows(spark, small_shop, first, out, "first", as_of=DAY)
+    assert sorted(again.collect()) == sorted(counts)
+    loading.insert_rows(spark, small_shop, {"categories": rows([("Cables",)], "category_name string")}, out, "second")
+    shop = loading.shop_with_inserts(spark, small_shop, out)
+    assert {tuple(r) for r in shop.categories.collect()} == {(1, "Phones"), (2, "Audio"), (3, "Cables")}
+    assert shop.orderlines.count() == 7 and shop.cartlines.count() == 2
+
+
 def test_stored_tables_break_no_rule(spark, tmp_path):
     loading.load_empty_shop(spark, data_dir("odd"), str(tmp_path))
     stored = stored_shop(spark, str(tmp_path))
