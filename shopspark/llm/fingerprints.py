@@ -15,8 +15,8 @@ their digests, which makes fingerprints of different sizes comparable.
 
 ``changes`` and ``likeness`` need nothing but two stored fingerprints, and give
 null where the texts differ too much for their size.  ``compare`` starts with the
-fingerprints too; what they can't tell apart it deals from the digests to ``FAN``
-new sketches, and so on: every retry has ``FAN`` times the cells.
+fingerprints too; what they can't tell apart it deals from the digests to
+``RETRY_FAN`` new sketches, and so on: every retry has that many times the cells.
 
 Likeness is the Jaccard similarity of the pieces, from the number of recovered
 differences.  Everything is built-in expressions over one row: no shuffle.
@@ -40,6 +40,7 @@ REGIONS = 3
 CELLS = 8  # per region
 PIECES = 16  # at most about so many digests share a sketch
 FAN = 2
+RETRY_FAN = 4  # unrelated texts then have room for all their digests at the first retry
 TRIES = 8
 _PEELS = 12
 _CHECK = (1 << 24) - 1
@@ -74,13 +75,13 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def _split(values: Column, level: Column) -> list[Column]:
-    """Digests dealt out by one of their bits, another one at every level."""
+def _split(values: Column, level: Column, fan: int = FAN) -> list[Column]:
+    """Digests dealt out by their bits from ``level`` on: one bit for two parts, two for four."""
 
     def dealt(i: int) -> Column:
-        return F.filter(values, lambda v: F.call_function("shiftright", v, 24 + level).bitwiseAND(F.lit(FAN - 1).cast("long")) == i)
+        return F.filter(values, lambda v: F.call_function("shiftright", v, 24 + level).bitwiseAND(F.lit(fan - 1).cast("long")) == i)
 
-    return [dealt(i) for i in range(FAN)]
+    return [dealt(i) for i in range(fan)]
 
 
 def _levels(n: Column) -> Column:
@@ -214,7 +215,7 @@ def _retried(a: Column, b: Column, levels: Column, tried: Column) -> Column:
     state = f"struct<todo:array<{pair}>,found:array<long>>"
 
     def larger(p: Column, level: Column) -> Column:
-        return F.array(*[F.struct(x.alias("a"), y.alias("b")) for x, y in zip(_split(p["a"], level), _split(p["b"], level))])
+        return F.array(*[F.struct(x.alias("a"), y.alias("b")) for x, y in zip(_split(p["a"], level, RETRY_FAN), _split(p["b"], level, RETRY_FAN))])
 
     def attempt(s: Column, k: Column) -> Column:
         def tell(p: Column) -> Column:
@@ -225,7 +226,7 @@ def _retried(a: Column, b: Column, levels: Column, tried: Column) -> Column:
             failed = F.filter(told, lambda p: p["found"].isNull())
             found = F.transform(F.filter(told, lambda p: p["found"].isNotNull()), lambda p: p["found"])
             return F.struct(
-                F.flatten(F.transform(failed, lambda p: larger(p, levels + k))).alias("todo"),
+                F.flatten(F.transform(failed, lambda p: larger(p, levels + 2 * k))).alias("todo"),
                 F.concat(s["found"], F.flatten(found)).alias("found"),
             ).cast(state)
 
