@@ -90,6 +90,17 @@ def test_order_check_and_distinct_share_a_shuffle(spark, no_broadcast):
     assert plan.count("Exchange hashpartitioning") == 2  # one for each table
 
 
+def test_batch_search_never_broadcasts_products(spark):
+    products = load_shop(spark, data_dir("sf0.001")).products
+    keys = spark.createDataFrame([("nova",), ("a",), ("%",)], "search_key string")
+    lines = physical(lookups.batch_product_search(products, keys)).splitlines()
+    depth = [re.search(r"\w", line).start() if re.search(r"\w", line) else 0 for line in lines]
+    for i, line in enumerate(lines):
+        if "BroadcastExchange" in line:
+            end = next((j for j in range(i + 1, len(lines)) if depth[j] <= depth[i]), len(lines))
+            assert "productid" not in "".join(lines[i:end])
+
+
 def test_reports_leave_out_lines_of_other_products_before_distinct(spark, no_broadcast):
     plan = physical(reports.category_sales_ranking(spark, data_dir("sf0.001")))
     # Plans print from the result down to the scans.
