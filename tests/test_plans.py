@@ -8,6 +8,7 @@ import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from shopspark.operators import derive, lookups
 from shopspark.plans import changes, derived, quality, reports, summaries
@@ -90,6 +91,13 @@ def test_order_check_and_distinct_share_a_shuffle(spark, no_broadcast):
     assert plan.count("Exchange hashpartitioning") == 2  # one for each table
 
 
+def test_lines_stay_spread_over_all_partitions(spark, no_broadcast):
+    shop = load_shop(spark, data_dir("sf0.001"))
+    for rows in (derive.valid_lines(shop.orderlines, shop.orders), derive.distinct_orders(shop.orders)):
+        tasks = rows.select(F.spark_partition_id().alias("task")).distinct().count()
+        assert tasks == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_batch_search_never_broadcasts_products(spark):
     products = load_shop(spark, data_dir("sf0.001")).products
     keys = spark.createDataFrame([("nova",), ("a",), ("%",)], "search_key string")
