@@ -154,6 +154,15 @@ def test_near_duplicates_match_brute_force(spark, odd, none):
     assert near_duplicates.near_duplicates(none).count() == 0
 
 
+def test_only_texts_near_removed_ids_are_shuffled(spark):
+    docs = spark.createDataFrame([(i, f"text {i % 90} " * 3) for i in range(100)], "doc_id long, text string")
+    kept = near_duplicates.keep_one_of_each(docs)
+    assert sorted(x["doc_id"] for x in kept.collect()) == list(range(90))
+    plan = kept._jdf.queryExecution().sparkPlan().toString()
+    stay = plan[plan.index("LeftAnti") :]
+    assert "Exchange" not in stay[: stay.index("Scan")] and "Aggregate" not in plan[: plan.index("LeftAnti")]
+
+
 def test_components_of_a_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(12)] + [(50, 51)], "a long, b long")
     assert sorted(Counter(r["root"] for r in components.connected_components(edges).collect()).values()) == [2, 13]
