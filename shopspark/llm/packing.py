@@ -166,7 +166,7 @@ class Places:
 
 def cut(docs: DataFrame, path: str, end_id: int = END_ID, capacity: int = CAPACITY) -> DataFrame:
     """Token pieces of every document: doc_id, piece, start, length and ids."""
-    encoded = docs.select("doc_id", tokens.token_ids("text", path, end_id).alias("all_ids"))
+    encoded = tokens.encode_documents(docs, path, end_id)
     last = ((F.length("all_ids") / 4 - 1) / capacity).cast("int")
     start = (F.col("piece") * capacity).cast("long")
     ids = F.substring("all_ids", F.col("piece") * (4 * capacity) + 1, F.lit(4 * capacity))

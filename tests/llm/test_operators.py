@@ -204,6 +204,40 @@ def test_remembered_words_give_the_ids_of_the_whole_text():
             assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole
 
 
+def test_words_are_encoded_alike_whatever_stands_around_them(monkeypatch):
+    monkeypatch.setattr(tokens, "MEMORY_WORDS", 12)
+    # Texts are made up for the test: marks after letters, letters that change when lower-cased, marks that join letters.
+    texts = ["a,b.c;'s x,'s y.) «été», 12,5.3", "e\u0301, c.\u0327 b", "ŒUVRE, İstanbul İ. ß! ŉ?x don't,we'll .,;a", "x²,y½.z ª,º. a_b,c _,a- ,-b", "Ωσς, привет, мир. 你好,世界。a你,b", "... \n\n a,\n,b ,\t.\n"]
+    for name in (packing.TOKENIZER, token_files.TOKENIZER):
+        encoder = tokens.WordEncoder(tokens.tokenizer_file(name))
+        for text in texts * 2:
+            whole = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+            assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole
+            assert len(encoder.known) <= 24
+
+
+def test_a_word_with_punctuation_is_remembered_once(monkeypatch):
+    encoder = tokens.WordEncoder(tokens.tokenizer_file(packing.TOKENIZER))
+    encoder.encode("word other. other, word")
+    assert set(encoder.known) == {"word", "other", ".", ","}
+    # A full memory keeps the words of the last texts.
+    monkeypatch.setattr(tokens, "MEMORY_WORDS", 4)
+    encoder.encode("new")
+    assert set(encoder.older) == {"word", "other", ".", ","}
+    monkeypatch.setattr(encoder, "merge", None)
+    assert encoder.encode("word") == encoder.older["word"]
+
+
+def test_documents_are_encoded_in_small_parts(spark, monkeypatch):
+    monkeypatch.setattr(tokens, "PART_ROWS", 3)
+    path = tokens.tokenizer_file(packing.TOKENIZER)
+    docs = spark.createDataFrame([(i, None if i == 4 else f"text {i}") for i in range(10)], "doc_id int, text string").coalesce(1)
+    rows = tokens.encode_documents(docs, path, 0).collect()
+    assert [r["doc_id"] for r in rows] == list(range(10))
+    assert bytes(rows[4]["all_ids"]) == bytes(4)
+    assert bytes(rows[9]["all_ids"]) == tokens.encoder(path).encode("text 9") + bytes(4)
+
+
 def test_token_blocks_and_files_round_trip(odd, none, spark, tmp_path):
     ids = np.random.default_rng(1).choice([0, 7, 300, 70_000, 2**31], 1001).astype("<u4")
     assert (token_files.decode_block(*token_files.encode_block(ids), len(ids)) == ids).all()
