@@ -98,6 +98,14 @@ def test_lines_stay_spread_over_all_partitions(spark, no_broadcast):
         assert tasks == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_purchases_deal_out_lines_by_order(spark, no_broadcast):
+    orders = spark.createDataFrame([(1, 7, "2024-01-02", "delivered", "card")], "orderid long, customerid long, order_date string, order_status string, payment_method string")
+    lines = spark.createDataFrame([(1, 5, 2), (1, 5, 2)], "orderid long, productid long, quantity int")
+    bought = derive.purchases(orders, lines)
+    assert physical(bought).count("REPARTITION_BY_NUM") == 2
+    assert [tuple(r) for r in bought.collect()] == [(7, 5, "2024-01-02")]
+
+
 def test_batch_search_never_broadcasts_products(spark):
     products = load_shop(spark, data_dir("sf0.001")).products
     keys = spark.createDataFrame([("nova",), ("a",), ("%",)], "search_key string")
