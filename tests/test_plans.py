@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shopspark.operators import derive, lookups
 from shopspark.plans import changes, derived, quality, reports, summaries
 from shopspark.sources.tables import load_shop
+from shopspark.streaming import feeds
 from tests.conftest import data_dir
 
 READ_ONLY = [
@@ -106,6 +107,15 @@ def test_purchases_deal_out_lines_by_order(spark, no_broadcast):
     assert [tuple(r) for r in bought.collect()] == [(7, 5, "2024-01-02")]
 
 
+def test_lookup_tables_are_written_by_all_partitions(spark, tmp_path, monkeypatch):
+    written, publish = [], feeds.store.publish
+    monkeypatch.setattr(feeds.store, "publish", lambda spark, root, tables, **more: written.append(tables["base"]) or publish(spark, root, tables, **more))
+    table = feeds.Lookup(spark.range(2000).withColumnRenamed("id", "orderid"), "orderid", str(tmp_path / "known")).table
+    assert table.count() == 2000
+    tasks = written[0].select(F.spark_partition_id().alias("task")).distinct().count()
+    assert tasks == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_batch_search_never_broadcasts_products(spark):
     products = load_shop(spark, data_dir("sf0.001")).products
     keys = spark.createDataFrame([("nova",), ("a",), ("%",)], "search_key string")
