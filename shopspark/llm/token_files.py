@@ -27,6 +27,8 @@ from shopspark.llm import tables, tokens
 from shopspark.sources import store
 
 BLOCK_TOKENS = 1_000_000
+# Words keep the space before them here, so there are more to remember; a worker needs about 100 MB for them.
+MEMORY_WORDS = 250_000
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 
@@ -38,7 +40,12 @@ _COLUMNS = np.arange(4, dtype=np.uint8)
 
 def encode_block(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     """(ranks, control, data) of unsigned 32-bit ids."""
-    known, places, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    if ids.max(initial=0) < BLOCK_TOKENS:  # counted without sorting them
+        counts = np.bincount(ids)
+        known, places = np.flatnonzero(counts), (np.cumsum(counts > 0) - 1)[ids]
+        counts = counts[known]
+    else:
+        known, places, counts = np.unique(ids, return_inverse=True, return_counts=True)
     order = np.argsort(-counts, kind="stable")
     rank = np.empty(len(known), "<u4")
     rank[order] = np.arange(len(known))
@@ -64,7 +71,7 @@ def write_tokens(docs: DataFrame, out: str, path: str, end_id: int = END_ID) ->
     end = end_id.to_bytes(4, "little")
 
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shard, start, encode = TaskContext.get().partitionId(), 0, tokens.encoder(path).encode
+        shard, start, encode = TaskContext.get().partitionId(), 0, tokens.encoder(path, MEMORY_WORDS).encode
         ids, held, size = [], [], 0
 
         def block() -> pd.DataFrame:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-# A worker remembers the words of its last texts, up to this many, and as many from before.
+# A worker remembers the words of its last texts, up to this many unless told otherwise, and as many from before.
 MEMORY_WORDS = 75_000
 # Texts held as Python strings at once.
 PART_ROWS = 500
@@ -41,7 +41,8 @@ def _word_pattern(letters: str, with_space: bool) -> str:
 class WordEncoder:
     """Encodes texts with one tokenizer file; special tokens in a text are ordinary text."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, memory_words: int | None = None):
+        self.memory_words = memory_words
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one worker per core
         from tokenizers import Tokenizer
 
@@ -98,7 +99,7 @@ class WordEncoder:
         words = self.words(text)
         new = set(words).difference(self.known)
         if new:
-            if len(self.known) + len(new) > MEMORY_WORDS:
+            if len(self.known) + len(new) > (self.memory_words or MEMORY_WORDS):
                 self.older, self.known = self.known, {}
                 new = set(words)
             self._learn(new)
@@ -106,8 +107,8 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> WordEncoder:
-    return WordEncoder(path)
+def encoder(path: str, memory_words: int | None = None) -> WordEncoder:
+    return WordEncoder(path, memory_words)
 
 
 def tokenizer_file(name: str) -> str:

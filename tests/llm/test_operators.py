@@ -228,6 +228,26 @@ def test_a_word_with_punctuation_is_remembered_once(monkeypatch):
     assert encoder.encode("word") == encoder.older["word"]
 
 
+def test_an_encoder_remembers_as_many_words_as_it_is_told(monkeypatch):
+    monkeypatch.setattr(tokens, "MEMORY_WORDS", 2)
+    encoder = tokens.WordEncoder(tokens.tokenizer_file(token_files.TOKENIZER), memory_words=6)
+    for text in ("one two", " three four", " five six"):
+        encoder.encode(text)
+    assert len(encoder.known) == 6 and not encoder.older
+    encoder.encode("seven")
+    assert set(encoder.known) == {"seven"} and len(encoder.older) == 6
+
+
+def test_token_blocks_of_small_and_large_ids_are_alike():
+    small = np.random.default_rng(2).integers(0, 400, 1001).astype("<u4")
+    for ids in (small, small[:0], small[:1]):
+        ranks, control, data = token_files.encode_block(ids)
+        assert (token_files.decode_block(ranks, control, data, len(ids)) == ids).all()
+        shifted = token_files.encode_block(ids + np.uint32(2**31))
+        assert shifted[1:] == (control, data)
+        assert (np.frombuffer(shifted[0], "<u4") - np.uint32(2**31)).tobytes() == ranks
+
+
 def test_documents_are_encoded_in_small_parts(spark, monkeypatch):
     monkeypatch.setattr(tokens, "PART_ROWS", 3)
     path = tokens.tokenizer_file(packing.TOKENIZER)
